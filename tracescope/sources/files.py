@@ -45,45 +45,66 @@ def relative_path(uri: F.Column, depth: int = 2) -> F.Column:
     return F.regexp_extract(uri, r"((?:[^/]+/){%d}[^/]+)$" % (depth - 1), 1)
 
 
-def read_numbered_lines(
+def scan_lines_with_position(
     spark: SparkSession,
     root: str,
     path_glob: str | None = None,
-    depth: int = 2,
 ) -> DataFrame:
-    """Every line of the text files under ``root`` as (file_path, line_no, line).
-
-    ``file_path`` keeps the last ``depth`` path segments; ``line_no`` is
-    1-based within its file.  gzip files are decompressed on the fly.
-
-    Line numbers come without a shuffle of the lines: the scan tags each
-    row with its split and a partition-local sequence number, a small
-    aggregate over splits gives every split's first sequence number and
-    line offset in its file, and a join on the split attaches them.  The
-    split table has one row per input split, so it is tiny next to the
-    lines; adaptive execution broadcasts it once its size is known.
-    """
+    """Every line of the text files under ``root`` with its file URI, split start
+    and a partition-local sequence number (inputs of :func:`number_lines`)."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    raw = reader.text(root).select(
+    return reader.text(root).select(*position_columns(), F.col("value").alias("line"))
+
+
+def position_columns() -> list:
+    """File URI, split start and sequence number; select them right at the scan."""
+    return [
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
-    )
+    ]
+
+
+def number_lines(raw: DataFrame, depth: int = 2) -> DataFrame:
+    """(file_path, line_no, line) from a scan carrying :func:`position_columns`.
+
+    Line numbers come without a shuffle of the lines: within a split the
+    sequence number counts lines, a small aggregate over splits gives every
+    split's first sequence number and line offset in its file, and a join
+    on the split attaches them.  The split table has one row per input
+    split, so it is tiny next to the lines; adaptive execution broadcasts it
+    once its size is known.
+    """
     splits = raw.groupBy("_uri", "_block").agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    extra = [c for c in raw.columns if c not in ("_uri", "_block", "_seq", "line")]
     return raw.join(splits.drop("_n"), ["_uri", "_block"]).select(
         relative_path(F.col("_uri"), depth).alias("file_path"),
         (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_no"),
         "line",
+        *extra,
     )
 
 
+def read_numbered_lines(
+    spark: SparkSession,
+    root: str,
+    path_glob: str | None = None,
+    depth: int = 2,
+) -> DataFrame:
+    """Every line of the text files under ``root`` as (file_path, line_no, line).
+
+    ``file_path`` keeps the last ``depth`` path segments; ``line_no`` is
+    1-based within its file.  gzip files are decompressed on the fly.
+    """
+    return number_lines(scan_lines_with_position(spark, root, path_glob), depth)
+
+
 @contextmanager
 def cache_reuse(df: DataFrame) -> Iterator[DataFrame]:
     """Parse once, serve several actions from the cached table, then release it.
