@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracescope.operators.rows import count_where, distinct_rows, latest
+from tracescope.session import scratch_path
 from tracescope.sources.files import read_table
 from tracescope.sources.tables import VersionedTable
 
@@ -108,6 +109,12 @@ def attribute_value_distribution_query(spark: SparkSession, root: str) -> DataFr
     return attribute_value_distribution(machine_attributes(spark, root))
 
 
+def merge_machine_attributes_query(spark: SparkSession, root: str) -> DataFrame:
+    return merge_attributes_job(
+        spark, machine_attributes(spark, root), scratch_path(spark, "machine_attributes_current")
+    )
+
+
 def attribute_churn_query(spark: SparkSession, root: str) -> DataFrame:
     return attribute_churn(machine_attributes(spark, root))
 

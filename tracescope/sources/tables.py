@@ -51,6 +51,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(v))
 
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as the given version, replacing an unfinished earlier attempt.
+
+        Streaming jobs number versions by micro-batch, so a replayed batch
+        rewrites exactly the version it wrote before."""
+        df.write.mode("overwrite").parquet(self.version_path(version))
+
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
         fs, p, jvm = self._fs()
