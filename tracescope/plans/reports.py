@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracescope.operators.rows import cpu_seconds, distinct_rows
+from tracescope.catalog import AFTER_TRACE, BEFORE_TRACE
+from tracescope.operators.rows import count_where, cpu_seconds, distinct_rows, in_trace
 from tracescope.plans.jobs import job_events, job_outcomes, task_events
 from tracescope.plans.machines import machine_events
 from tracescope.plans.usage import task_usage
 from tracescope.session import scratch_path
+from tracescope.sources.files import read_table
 
 
 def job_usage_report(jobs: DataFrame, tasks: DataFrame, usage: DataFrame) -> DataFrame:
@@ -66,6 +68,54 @@ def orphan_references(jobs: DataFrame, tasks: DataFrame, usage: DataFrame, machi
     )
 
 
+TIME_COLUMNS = (
+    ("job_events", "time"),
+    ("task_events", "time"),
+    ("task_usage", "start_time"),
+    ("task_usage", "end_time"),
+    ("task_constraints", "time"),
+    ("machine_events", "time"),
+    ("machine_attributes", "time"),
+)
+
+
+def out_of_range_times(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and time column: before-trace, after-trace, outside-window and NULL values.
+
+    One aggregate per table covers all of its time columns.
+    """
+    out = None
+    for name in dict.fromkeys(t for t, _ in TIME_COLUMNS):
+        cols = [c for t, c in TIME_COLUMNS if t == name]
+        aggs = [F.count(F.lit(1)).alias("n_rows")]
+        for c in cols:
+            v = F.col(c)
+            aggs += [
+                count_where(v == BEFORE_TRACE).alias(f"{c}__before"),
+                count_where(v == AFTER_TRACE).alias(f"{c}__after"),
+                count_where((v != BEFORE_TRACE) & (v != AFTER_TRACE) & ~in_trace(v)).alias(f"{c}__outside"),
+                count_where(v.isNull()).alias(f"{c}__null"),
+            ]
+        one = tables[name].agg(*aggs)
+        for c in cols:
+            row = one.select(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                "n_rows",
+                F.col(f"{c}__before").alias("n_before"),
+                F.col(f"{c}__after").alias("n_after"),
+                F.col(f"{c}__outside").alias("n_outside"),
+                F.col(f"{c}__null").alias("n_null"),
+            )
+            out = row if out is None else out.unionByName(row)
+    return out
+
+
+def out_of_range_times_query(spark: SparkSession, root: str) -> DataFrame:
+    names = dict.fromkeys(t for t, _ in TIME_COLUMNS)
+    return out_of_range_times({n: read_table(spark, root, n) for n in names})
+
+
 def job_usage_report_query(spark: SparkSession, root: str) -> DataFrame:
     return write_job_usage_report(
         job_events(spark, root), task_events(spark, root), task_usage(spark, root),
@@ -106,3 +156,12 @@ UNION ALL SELECT 'usage_unknown_machine', count(*) FROM task_usage
 UNION ALL SELECT 'task_event_unknown_machine', count(*) FROM task_events
   WHERE machine_id IS NOT NULL AND machine_id NOT IN (SELECT machine_id FROM machine_events)
 """
+
+OUT_OF_RANGE_TIMES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE {c} = 0) AS n_before, count(*) FILTER (WHERE {c} = 9223372036854775807) AS n_after,
+  count(*) FILTER (WHERE {c} <> 0 AND {c} <> 9223372036854775807 AND {c} NOT BETWEEN 600000000 AND 2506200000000)
+    AS n_outside,
+  count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {t}"""
+    for t, c in TIME_COLUMNS
+)
