@@ -74,7 +74,8 @@ class IncrementalTraceLoader:
             query.awaitTermination()
 
     def table(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TRACE_TABLES[table].schema).parquet(self._path("tables", table))
+        spec = TRACE_TABLES[table]
+        return self.spark.read.parquet(self._path("tables", table)).select(*spec.column_names)
 
     def load_report(self) -> DataFrame:
         """One row per loaded shard file: table_name, file_path, n_loaded."""
