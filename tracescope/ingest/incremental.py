@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tracescope.catalog import TRACE_TABLES
 from tracescope.ingest.trace import load_counts, rejected_rows, shard_glob, typed_rows
-from tracescope.sources.files import number_lines
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 
@@ -42,7 +41,7 @@ class IncrementalTraceLoader:
                 typed_rows(lines.select("line"), spec).write.mode("overwrite").parquet(
                     f"{self._path('tables', table)}/{part}"
                 )
-                rejected_rows(number_lines(lines), spec).write.mode("overwrite").parquet(
+                rejected_rows(lines, spec).write.mode("overwrite").parquet(
                     f"{self._path('quarantine', table)}/{part}"
                 )
                 load_counts(lines, spec).write.mode("overwrite").parquet(f"{self._path('loads', table)}/{part}")

@@ -20,7 +20,7 @@ from tracescope.catalog import LOGBOOK_COLUMNS, LOGBOOK_MARKER
 from tracescope.functions.text import (
     INTEGER_TEXT, csv_field_count, empty_as_null, is_float_text, remove_whitespace, year_value,
 )
-from tracescope.sources.files import read_numbered_lines, read_table
+from tracescope.sources.files import number_lines, read_table, scan_lines_with_position
 
 LOGBOOK_FILES = "*.csv"
 WIDTH = len(LOGBOOK_COLUMNS)
@@ -41,6 +41,11 @@ def _typed(kind: str, raw: F.Column) -> F.Column:
     return empty_as_null(raw)
 
 
+def _is_header(line: F.Column) -> F.Column:
+    first = F.from_csv(line, _RAW_SCHEMA, {"escape": '"'})["rec_id"]
+    return F.coalesce(first == LOGBOOK_MARKER, F.lit(False))
+
+
 def parse_logbook_lines(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header lines with CSV field count, raw fields and status.
 
@@ -54,7 +59,7 @@ def parse_logbook_lines(lines: DataFrame) -> DataFrame:
         csv_field_count("line").alias("n_fields"),
         F.from_csv("line", _RAW_SCHEMA, {"escape": '"'}).alias("_r"),
     )
-    data = parsed.filter(F.coalesce(F.col("_r.rec_id") != LOGBOOK_MARKER, F.lit(True)))
+    data = parsed.filter(~F.coalesce(F.col("_r.rec_id") == LOGBOOK_MARKER, F.lit(False)))
     return data.select(
         "file_path",
         "line_no",
@@ -79,10 +84,14 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 def ingest_logbook(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Load every logbook CSV file under ``folder`` into ``{out_root}/observations``
     and its malformed lines into ``{out_root}/_quarantine``; returns the table."""
-    parsed = parse_logbook_lines(read_numbered_lines(spark, folder, LOGBOOK_FILES))
     out = f"{out_root.rstrip('/')}/observations"
-    observations(parsed).write.mode("errorifexists").parquet(out)
-    quarantine(parsed).write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/_quarantine")
+    lines = scan_lines_with_position(spark, folder, LOGBOOK_FILES)
+    unnumbered = lines.select(F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), "line")
+    observations(parse_logbook_lines(unnumbered)).write.mode("errorifexists").parquet(out)
+    # Only malformed lines are numbered (blank lines still count as lines).
+    malformed = (F.col("line") != "") & (csv_field_count("line") != WIDTH) & ~_is_header(F.col("line"))
+    rejects = parse_logbook_lines(number_lines(lines, keep=malformed))
+    quarantine(rejects).write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/_quarantine")
     return spark.read.parquet(out)
 
 

@@ -51,10 +51,17 @@ def typed_rows(lines: DataFrame, table: TraceTable) -> DataFrame:
     return checked_lines(lines, table).filter("_valid").select(*table.column_names)
 
 
-def rejected_rows(numbered: DataFrame, table: TraceTable) -> DataFrame:
-    return checked_lines(numbered, table).filter(~F.col("_valid")).select(
-        F.lit(table.name).alias("table_name"), "file_path", "line_no", "reason", "line"
-    )
+def rejected_rows(raw: DataFrame, table: TraceTable) -> DataFrame:
+    """Rejected lines with file, line number and reason, from a positioned scan.
+
+    Lines are checked before numbering, so only rejects are joined to the
+    split offsets; blank lines are skipped but still counted as lines.
+    """
+    fields = fields_of("line")
+    checks = LineChecks(table, fields)
+    bad = (clean_line("line") != "") & ~checks.valid
+    numbered = number_lines(raw.withColumn("reason", checks.reason), keep=bad)
+    return numbered.select(F.lit(table.name).alias("table_name"), "file_path", "line_no", "reason", "line")
 
 
 def read_shards(spark: SparkSession, shard_root: str, table: str) -> DataFrame:
@@ -70,7 +77,7 @@ def ingest_table(spark: SparkSession, shard_root: str, table: str, out_root: str
     typed_rows(read_shards(spark, shard_root, table).select("line"), spec).write.mode(
         "errorifexists"
     ).parquet(out)
-    rejected_rows(number_lines(read_shards(spark, shard_root, table)), spec).write.mode(
+    rejected_rows(read_shards(spark, shard_root, table), spec).write.mode(
         "errorifexists"
     ).parquet(f"{out_root.rstrip('/')}/_quarantine/{table}")
     return spark.read.parquet(out)

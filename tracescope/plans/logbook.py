@@ -63,9 +63,10 @@ def field_by_name(lines: DataFrame, name: str, marker: str = LOGBOOK_MARKER) ->
     return field_at(split_fields("line"), column_position(lines, name, marker))
 
 
-def nationalities(lines: DataFrame) -> DataFrame:
+def nationalities(lines: DataFrame, keep_position: bool = False) -> DataFrame:
     """Raw nationality of every data line (repeats kept)."""
-    return data_lines(lines).select(field_by_name(lines, "Nationality").alias("nationality"))
+    pos = ["file_path", "line_no"] if keep_position else []
+    return data_lines(lines).select(*pos, field_by_name(lines, "Nationality").alias("nationality"))
 
 
 def years(lines: DataFrame) -> DataFrame:
@@ -110,9 +111,15 @@ def nationality_spellings(lines: DataFrame) -> DataFrame:
 
 
 def sorted_nationalities(lines: DataFrame) -> DataFrame:
-    """All raw nationalities in ascending order (NULL first), numbered 1..n."""
+    """All raw nationalities in ascending order (NULL first), numbered 1..n.
+
+    Equal values are interchangeable, so a hash of the line's position breaks
+    ties: the range partitioner can then split a value held by a large share
+    of the lines over several tasks instead of sorting it in one.
+    """
+    tiebreak = F.xxhash64("file_path", "line_no")
     return global_sequence(
-        nationalities(lines), F.col("nationality").asc_nulls_first(), "seq"
+        nationalities(lines, keep_position=True), [F.col("nationality").asc_nulls_first(), tiebreak], "seq"
     ).select("seq", "nationality")
 
 

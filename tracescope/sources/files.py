@@ -67,7 +67,7 @@ def position_columns() -> list:
     ]
 
 
-def number_lines(raw: DataFrame, depth: int = 2) -> DataFrame:
+def number_lines(raw: DataFrame, depth: int = 2, keep: F.Column | None = None) -> DataFrame:
     """(file_path, line_no, line) from a scan carrying :func:`position_columns`.
 
     Line numbers come without a shuffle of the lines: within a split the
@@ -75,7 +75,9 @@ def number_lines(raw: DataFrame, depth: int = 2) -> DataFrame:
     split's first sequence number and line offset in its file, and a join
     on the split attaches them.  The split table has one row per input
     split, so it is tiny next to the lines; adaptive execution broadcasts it
-    once its size is known.
+    once its size is known.  With ``keep``, only the matching lines (for
+    example rejects) are numbered and joined; the split aggregate still
+    counts every line.
     """
     splits = raw.groupBy("_uri", "_block").agg(
         F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_n")
@@ -83,7 +85,8 @@ def number_lines(raw: DataFrame, depth: int = 2) -> DataFrame:
     before = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     extra = [c for c in raw.columns if c not in ("_uri", "_block", "_seq", "line")]
-    return raw.join(splits.drop("_n"), ["_uri", "_block"]).select(
+    wanted = raw if keep is None else raw.filter(keep)
+    return wanted.join(splits.drop("_n"), ["_uri", "_block"]).select(
         relative_path(F.col("_uri"), depth).alias("file_path"),
         (F.col("_offset") + F.col("_seq") - F.col("_first_seq") + 1).alias("line_no"),
         "line",
