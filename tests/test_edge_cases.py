@@ -112,8 +112,11 @@ def test_number_formats(spark):
 
 
 def test_year_values(spark):
-    df = spark.createDataFrame([(" 1790",), ("1790.0",), ("17O5",), ("c.1790",), ("NA",), ("",), (None,)], "y string")
-    assert [r.v for r in df.select(year_value("y").alias("v")).collect()] == [1790, None, None, None, None, None, None]
+    df = spark.createDataFrame(
+        [(" 1790",), ("\t1791 ",), ("1790.0",), ("17O5",), ("c.1790",), ("NA",), ("",), (None,), ("17 90",)], "y string"
+    )
+    got = [r.v for r in df.select(year_value("y").alias("v")).collect()]
+    assert got == [1790, 1791, None, None, None, None, None, None, None]
 
 
 def test_csv_field_count_honours_quotes(spark):

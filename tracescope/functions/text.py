@@ -91,9 +91,14 @@ def parse_bool01(c: Column | str) -> Column:
     return F.when(c == "1", F.lit(True)).when(c == "0", F.lit(False))
 
 
+def trim_whitespace(c: Column | str) -> Column:
+    """Remove white space (any Unicode white-space character) at both ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def year_value(c: Column | str) -> Column:
     """int year when the trimmed text is one or more ASCII digits, else NULL."""
-    t = F.trim(_col(c))
+    t = trim_whitespace(c)
     return F.when(t.rlike(DIGITS_TEXT), t.try_cast("int"))
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tracescope.catalog import LOGBOOK_COLUMNS, LOGBOOK_MARKER
 from tracescope.functions.text import (
-    INTEGER_TEXT, csv_field_count, empty_as_null, is_float_text, remove_whitespace, year_value,
+    INTEGER_TEXT, csv_field_count, empty_as_null, is_float_text, remove_whitespace, trim_whitespace,
+    year_value,
 )
 from tracescope.sources.files import number_lines, read_table, scan_lines_with_position
 
@@ -29,7 +30,7 @@ _RAW_SCHEMA = ", ".join(f"`{name}` string" for _, name, _ in LOGBOOK_COLUMNS)
 
 
 def _typed(kind: str, raw: F.Column) -> F.Column:
-    t = F.trim(raw)
+    t = trim_whitespace(raw)
     if kind == "bigint":
         return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
     if kind == "int":

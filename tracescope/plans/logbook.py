@@ -191,7 +191,7 @@ fields AS (
   FROM data),
 parsed AS (
   SELECT nationality, raw_year,
-         CASE WHEN regexp_full_match(trim(raw_year), '[0-9]+') THEN TRY_CAST(trim(raw_year) AS INT) END AS yr
+         CASE WHEN regexp_full_match(regexp_replace(raw_year, '^\\s+|\\s+$', '', 'g'), '[0-9]+') THEN TRY_CAST(regexp_replace(raw_year, '^\\s+|\\s+$', '', 'g') AS INT) END AS yr
   FROM fields)
 """
 

@@ -126,7 +126,7 @@ WITH hdr AS (SELECT string_split(replace(line, '"', ''), ',') AS names FROM logb
 d AS (SELECT string_split(line, ',') AS f FROM logbook_lines WHERE NOT contains(line, 'RecID')),
 p AS (SELECT f[(SELECT list_position(names, 'Nationality') FROM hdr)] AS nationality,
              f[(SELECT list_position(names, 'Year') FROM hdr)] AS raw_year FROM d),
-y AS (SELECT *, CASE WHEN regexp_full_match(trim(raw_year), '[0-9]+') THEN TRY_CAST(trim(raw_year) AS INT) END AS yr FROM p)
+y AS (SELECT *, CASE WHEN regexp_full_match(regexp_replace(raw_year, '^\\s+|\\s+$', '', 'g'), '[0-9]+') THEN TRY_CAST(regexp_replace(raw_year, '^\\s+|\\s+$', '', 'g') AS INT) END AS yr FROM p)
 """
 
 PROJECT_COLUMN_SQL = _NAT + "SELECT nationality FROM y"
