@@ -37,3 +37,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings for running these jobs on a large cluster.
+
+    Shuffle partitions start at roughly one per ``partition_bytes`` of input
+    so no task spills heavily; adaptive execution then coalesces small
+    partitions, splits skewed join partitions (a job or user can hold a large
+    share of rows) and turns joins with a small measured side into broadcast
+    joins.  Streaming state lives in RocksDB, so de-duplication state can
+    exceed executor memory.  Pass the result to ``SparkSession.builder.config``.
+    """
+    shuffle_partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 2),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
