@@ -4,9 +4,10 @@ One Structured Streaming query per table watches ``{watch_root}/{table}``
 for new shard files.  Each micro-batch is validated exactly like the batch
 load (:mod:`tracescope.ingest.trace`) and written, from ``foreachBatch``,
 into batch-numbered folders of the typed table, the quarantine and a
-per-file load log.  Rewriting a folder for a replayed batch id replaces
-it, and the stream's checkpoint records which files were taken, so a
-restart after a stop at any point neither loses nor repeats a file.
+per-file load log.  A replayed batch id finds its folders already
+committed and writes nothing, and the stream's checkpoint records which
+files were taken, so a restart after a stop at any point neither loses
+nor repeats a file.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from tracescope.catalog import TRACE_TABLES
 from tracescope.ingest.trace import load_counts, rejected_rows, shard_glob, typed_rows
+from tracescope.sources.tables import write_once
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 
@@ -38,13 +40,9 @@ class IncrementalTraceLoader:
             lines = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
             try:
                 part = f"batch={batch_id:09d}"
-                typed_rows(lines.select("line"), spec).write.mode("overwrite").parquet(
-                    f"{self._path('tables', table)}/{part}"
-                )
-                rejected_rows(lines, spec).write.mode("overwrite").parquet(
-                    f"{self._path('quarantine', table)}/{part}"
-                )
-                load_counts(lines, spec).write.mode("overwrite").parquet(f"{self._path('loads', table)}/{part}")
+                write_once(typed_rows(lines.select("line"), spec), f"{self._path('tables', table)}/{part}")
+                write_once(rejected_rows(lines, spec), f"{self._path('quarantine', table)}/{part}")
+                write_once(load_counts(lines, spec), f"{self._path('loads', table)}/{part}")
             finally:
                 lines.unpersist()
 

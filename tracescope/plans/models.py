@@ -54,7 +54,7 @@ def machine_usage_clusters(usage: DataFrame, machines: DataFrame, k: int = N_CLU
     ])
     model = pipe.fit(prof)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     return model.transform(prof).select(
         "machine_id", "platform_id", F.col("cluster").cast("int").alias("cluster"), *feats, "n_windows"
     )
@@ -104,7 +104,7 @@ def task_failure_model(events: DataFrame, constraints: DataFrame, model_path: st
     train = data.filter(F.col("job_id") % 2 == 0)
     model = pipe.fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     scored = model.transform(data)
     return scored.select(
         *TASK, "failed", F.coalesce(vector_to_array("probability")[1], F.lit(0.0)).alias("p_fail")
@@ -132,7 +132,7 @@ def task_cpu_model(events: DataFrame, usage: DataFrame, model_path: str | None =
     ])
     model = pipe.fit(data.filter(F.col("job_id") % 2 == 0))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     return model.transform(data).select(
         *TASK, "mean_cpu_rate", F.greatest(F.coalesce(F.col("prediction"), F.lit(0.0)), F.lit(0.0)).alias("predicted")
     )

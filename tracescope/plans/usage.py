@@ -180,10 +180,26 @@ def machine_hourly_utilization(usage: DataFrame, machines: DataFrame) -> DataFra
     )
 
 
-def usage_window_gaps(usage: DataFrame) -> DataFrame:
-    u = distinct_rows(usage).select(*TASK, "start_time", "end_time")
-    w = Window.partitionBy(*TASK).orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)
-    seen = u.withColumn("_max_end", F.max("end_time").over(w))
+def usage_window_gaps(usage: DataFrame, bucket_us: int = US_PER_HOUR) -> DataFrame:
+    """Periods in which a task's measurements stop and later resume.
+
+    A gap lies before a row whose start exceeds the largest end seen so far
+    for the task (rows by start, then end).  The running maximum is carried
+    across time buckets: one small window over a task's bucket maxima gives
+    each bucket the largest end before it, and the window over rows runs
+    per (task, bucket).  A task with a huge number of rows is therefore
+    never ordered whole in one task slot.
+    """
+    u = distinct_rows(usage).select(*TASK, "start_time", "end_time").withColumn(
+        "_b", F.floor(F.col("start_time") / F.lit(bucket_us))
+    )
+    per_bucket = u.groupBy(*TASK, "_b").agg(F.max("end_time").alias("_bmax"))
+    earlier = Window.partitionBy(*TASK).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*TASK, "_b", F.max("_bmax").over(earlier).alias("_carry"))
+    w = Window.partitionBy(*TASK, "_b").orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)
+    seen = u.join(carry, [*TASK, "_b"]).withColumn(
+        "_max_end", F.greatest(F.col("_carry"), F.max("end_time").over(w))
+    )
     return seen.filter(F.col("start_time") > F.col("_max_end")).select(
         *TASK,
         F.col("_max_end").alias("gap_start"),

@@ -16,6 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it.
+
+    Spark's commit protocol moves files into place only when the whole job
+    commits, so a failed attempt leaves nothing visible but its hidden
+    ``_temporary`` folder; a retry appends into the same folder.  Replaying a
+    batch therefore neither repeats its rows nor deletes anything.
+    """
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -52,11 +71,11 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(v))
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as the given version, replacing an unfinished earlier attempt.
+        """Write ``df`` as the given version once (see :func:`write_once`).
 
         Streaming jobs number versions by micro-batch, so a replayed batch
-        rewrites exactly the version it wrote before."""
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        finds the version it committed before and leaves it as it is."""
+        write_once(df, self.version_path(version))
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""

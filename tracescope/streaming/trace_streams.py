@@ -3,8 +3,8 @@
 Each job reads a table as a Structured Streaming file source, keeps its
 progress in a checkpoint folder, and writes its result from
 ``foreachBatch`` into batch-numbered table versions.  A replayed batch
-rewrites the version it wrote before, so a restart after a stop neither
-loses nor repeats rows.  Late rows are accepted at any time, so no
+finds its version already committed and writes nothing, so a restart
+after a stop neither loses nor repeats rows.  Late rows are accepted at any time, so no
 watermark bounds the state.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracescope.catalog import JOB_EVENTS, TASK_EVENTS, TASK_USAGE
 from tracescope.operators.rows import latest
-from tracescope.sources.tables import VersionedTable
+from tracescope.sources.tables import VersionedTable, write_once
 
 MINUTE_US = 60_000_000
 WINDOW_US = 300_000_000
@@ -74,13 +74,9 @@ def usage_windows(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         w = batch.withColumn("window_start", F.floor(F.col("start_time") / F.lit(WINDOW_US)) * F.lit(WINDOW_US))
         part = f"batch={batch_id:09d}"
-        w.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum("cpu_rate").alias("total_cpu"),
-        ).write.mode("overwrite").parquet(f"{root}/partials/{part}")
-        w.select("window_start", "machine_id").distinct().write.mode("overwrite").parquet(
-            f"{root}/machines/{part}"
-        )
+        sums = w.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("cpu_rate").alias("total_cpu"))
+        write_once(sums, f"{root}/partials/{part}")
+        write_once(w.select("window_start", "machine_id").distinct(), f"{root}/machines/{part}")
 
     _run(usage.writeStream.foreachBatch(write_batch), checkpoint)
     return usage_windows_report(spark, out_path)
