@@ -104,3 +104,15 @@ def test_machine_clusters(spark, data_dir):
     rows = models.machine_usage_clusters_query(spark, root).collect()
     assert rows and {r.cluster for r in rows} <= set(range(models.N_CLUSTERS))
     assert len({r.machine_id for r in rows}) == len(rows)
+
+
+def test_reports_on_a_written_deduplicated_table(spark, data_dir):
+    from tracescope.plans import usage as U
+
+    root = os.path.join(data_dir, "sf0.01")
+    raw = task_usage(spark, root)
+    dedup = U.write_deduplicated(raw, scratch_path(spark, "dedup_test"))
+    for report in (U.task_usage_summary, U.job_cpu_usage, U.cluster_hourly_usage, U.usage_window_gaps):
+        a = sorted(map(tuple, report(raw).collect()), key=str)
+        b = sorted(map(tuple, report(dedup, deduplicated=True).collect()), key=str)
+        assert a == b

@@ -28,14 +28,24 @@ def task_usage(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_usage")
 
 
+def usage_rows(usage: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Usage rows with exact repeats removed.
+
+    De-duplication shuffles the whole table, so a pipeline that runs several
+    reports should write the de-duplicated table once
+    (:func:`write_deduplicated`) and pass it with ``deduplicated=True``.
+    """
+    return usage if deduplicated else distinct_rows(usage)
+
+
 def write_deduplicated(usage: DataFrame, path: str) -> DataFrame:
     """Write task_usage without exact repeated rows to ``path`` and return it."""
     distinct_rows(usage).write.mode("errorifexists").parquet(path)
     return usage.sparkSession.read.parquet(path)
 
 
-def task_usage_summary(usage: DataFrame) -> DataFrame:
-    u = distinct_rows(usage)
+def task_usage_summary(usage: DataFrame, deduplicated: bool = False) -> DataFrame:
+    u = usage_rows(usage, deduplicated)
     return u.groupBy(*TASK).agg(
         F.count(F.lit(1)).alias("n_windows"),
         F.sum(cpu_seconds()).alias("cpu_seconds"),
@@ -45,8 +55,8 @@ def task_usage_summary(usage: DataFrame) -> DataFrame:
     )
 
 
-def job_cpu_usage(usage: DataFrame) -> DataFrame:
-    u = distinct_rows(usage)
+def job_cpu_usage(usage: DataFrame, deduplicated: bool = False) -> DataFrame:
+    u = usage_rows(usage, deduplicated)
     return u.groupBy("job_id").agg(
         F.sum(cpu_seconds()).alias("cpu_seconds"),
         F.count_distinct("task_index").alias("n_tasks"),
@@ -56,9 +66,9 @@ def job_cpu_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def top_jobs_by_cpu(usage: DataFrame, k: int = 20) -> DataFrame:
+def top_jobs_by_cpu(usage: DataFrame, k: int = 20, deduplicated: bool = False) -> DataFrame:
     per_job = (
-        distinct_rows(usage)
+        usage_rows(usage, deduplicated)
         .groupBy("job_id")
         .agg(F.sum(cpu_seconds()).alias("cpu_seconds"))
         .filter(F.col("cpu_seconds").isNotNull())
@@ -81,8 +91,8 @@ def _ratio(num: str, den: str) -> F.Column:
     return F.when(F.col(den) != 0, F.col(num) / F.col(den))
 
 
-def requested_vs_used(events: DataFrame, usage: DataFrame) -> DataFrame:
-    used = distinct_rows(usage).groupBy(*TASK).agg(
+def requested_vs_used(events: DataFrame, usage: DataFrame, deduplicated: bool = False) -> DataFrame:
+    used = usage_rows(usage, deduplicated).groupBy(*TASK).agg(
         F.avg("cpu_rate").alias("mean_cpu_rate"), F.avg("canonical_memory_usage").alias("mean_memory")
     )
     req = latest_requests(events).filter(F.col("cpu_request").isNotNull())
@@ -97,11 +107,11 @@ def requested_vs_used(events: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def memory_over_request(events: DataFrame, usage: DataFrame) -> DataFrame:
+def memory_over_request(events: DataFrame, usage: DataFrame, deduplicated: bool = False) -> DataFrame:
     req = distinct_rows(events).groupBy(*TASK).agg(F.max("memory_request").alias("max_request")).filter(
         F.col("max_request").isNotNull()
     )
-    u = distinct_rows(usage).select(*TASK, "maximum_memory_usage")
+    u = usage_rows(usage, deduplicated).select(*TASK, "maximum_memory_usage")
     over = F.col("maximum_memory_usage") > F.col("max_request")
     return (
         u.join(req, TASK)
@@ -115,11 +125,11 @@ def memory_over_request(events: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def hourly_shares(usage: DataFrame) -> DataFrame:
+def hourly_shares(usage: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Each usage window split over the trace hours it overlaps, with the
     overlap length.  Windows are at most 300 s, so a row yields one or two
     rows; a malformed long window is clipped to the trace hours."""
-    u = distinct_rows(usage).filter(F.col("end_time") > F.col("start_time"))
+    u = usage_rows(usage, deduplicated).filter(F.col("end_time") > F.col("start_time"))
     first = F.floor((F.col("start_time") - F.lit(TRACE_START)) / F.lit(US_PER_HOUR))
     last = F.floor((F.col("end_time") - F.lit(1) - F.lit(TRACE_START)) / F.lit(US_PER_HOUR))
     lo = F.greatest(first, F.lit(0)).cast("int")
@@ -131,15 +141,15 @@ def hourly_shares(usage: DataFrame) -> DataFrame:
     return exploded.withColumn("overlap_us", overlap)
 
 
-def cluster_hourly_usage(usage: DataFrame) -> DataFrame:
-    s = hourly_shares(usage)
+def cluster_hourly_usage(usage: DataFrame, deduplicated: bool = False) -> DataFrame:
+    s = hourly_shares(usage, deduplicated)
     return s.groupBy("hour").agg(
         F.sum(F.col("cpu_rate") * F.col("overlap_us") / F.lit(float(US_PER_HOUR))).alias("avg_cpu"),
         F.sum(F.col("canonical_memory_usage") * F.col("overlap_us") / F.lit(float(US_PER_HOUR))).alias("avg_memory"),
     )
 
 
-def machine_hourly_utilization(usage: DataFrame, machines: DataFrame) -> DataFrame:
+def machine_hourly_utilization(usage: DataFrame, machines: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per machine and hour: CPU used by its tasks against the machine's capacity.
 
     Capacity is an as-of lookup: each capacity change applies from the first
@@ -148,7 +158,7 @@ def machine_hourly_utilization(usage: DataFrame, machines: DataFrame) -> DataFra
     a machine has at most one row per hour, so its window stays small.
     """
     used = (
-        hourly_shares(usage)
+        hourly_shares(usage, deduplicated)
         .groupBy("machine_id", "hour")
         .agg(F.sum(F.col("cpu_rate") * F.col("overlap_us") / F.lit(float(US_PER_HOUR))).alias("avg_cpu"))
     )
@@ -180,7 +190,7 @@ def machine_hourly_utilization(usage: DataFrame, machines: DataFrame) -> DataFra
     )
 
 
-def usage_window_gaps(usage: DataFrame, bucket_us: int = US_PER_HOUR) -> DataFrame:
+def usage_window_gaps(usage: DataFrame, bucket_us: int = US_PER_HOUR, deduplicated: bool = False) -> DataFrame:
     """Periods in which a task's measurements stop and later resume.
 
     A gap lies before a row whose start exceeds the largest end seen so far
@@ -190,7 +200,7 @@ def usage_window_gaps(usage: DataFrame, bucket_us: int = US_PER_HOUR) -> DataFra
     per (task, bucket).  A task with a huge number of rows is therefore
     never ordered whole in one task slot.
     """
-    u = distinct_rows(usage).select(*TASK, "start_time", "end_time").withColumn(
+    u = usage_rows(usage, deduplicated).select(*TASK, "start_time", "end_time").withColumn(
         "_b", F.floor(F.col("start_time") / F.lit(bucket_us))
     )
     per_bucket = u.groupBy(*TASK, "_b").agg(F.max("end_time").alias("_bmax"))
@@ -208,9 +218,9 @@ def usage_window_gaps(usage: DataFrame, bucket_us: int = US_PER_HOUR) -> DataFra
     )
 
 
-def job_task_skew(usage: DataFrame) -> DataFrame:
+def job_task_skew(usage: DataFrame, deduplicated: bool = False) -> DataFrame:
     per_task = (
-        distinct_rows(usage)
+        usage_rows(usage, deduplicated)
         .groupBy(*TASK)
         .agg(F.sum(cpu_seconds()).alias("cpu"))
         .filter(F.col("cpu").isNotNull())
@@ -238,8 +248,8 @@ def machine_platforms(machines: DataFrame) -> DataFrame:
     )
 
 
-def cpi_by_platform(usage: DataFrame, machines: DataFrame) -> DataFrame:
-    u = distinct_rows(usage).filter(F.col("cycles_per_instruction").isNotNull())
+def cpi_by_platform(usage: DataFrame, machines: DataFrame, deduplicated: bool = False) -> DataFrame:
+    u = usage_rows(usage, deduplicated).filter(F.col("cycles_per_instruction").isNotNull())
     return (
         u.join(machine_platforms(machines), "machine_id", "left")
         .groupBy("platform_id")
@@ -251,8 +261,8 @@ def cpi_by_platform(usage: DataFrame, machines: DataFrame) -> DataFrame:
     )
 
 
-def cpu_usage_outliers(usage: DataFrame, threshold: float = 3.0) -> DataFrame:
-    u = distinct_rows(usage).filter(F.col("cpu_rate").isNotNull())
+def cpu_usage_outliers(usage: DataFrame, threshold: float = 3.0, deduplicated: bool = False) -> DataFrame:
+    u = usage_rows(usage, deduplicated).filter(F.col("cpu_rate").isNotNull())
     stats = u.groupBy("job_id").agg(F.avg("cpu_rate").alias("_mean"), F.stddev_pop("cpu_rate").alias("_sd"))
     return (
         u.join(stats, "job_id")
