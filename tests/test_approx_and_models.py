@@ -116,3 +116,16 @@ def test_reports_on_a_written_deduplicated_table(spark, data_dir):
         a = sorted(map(tuple, report(raw).collect()), key=str)
         b = sorted(map(tuple, report(dedup, deduplicated=True).collect()), key=str)
         assert a == b
+
+
+def test_cpu_model_beats_the_mean_on_held_out_tasks(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir, "sf0.1")
+    held_out = models.task_cpu_model_query(spark, root).filter(F.col("job_id") % 2 == 1)
+    mean = held_out.agg(F.avg("mean_cpu_rate")).first()[0]
+    errs = held_out.agg(
+        F.avg((F.col("predicted") - F.col("mean_cpu_rate")) ** 2).alias("model"),
+        F.avg((F.lit(mean) - F.col("mean_cpu_rate")) ** 2).alias("mean"),
+    ).first()
+    assert errs.model < errs.mean
