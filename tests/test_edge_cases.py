@@ -124,6 +124,12 @@ def test_csv_field_count_honours_quotes(spark):
     assert [r.n for r in df.select(csv_field_count("line").alias("n")).collect()] == [3, 3, 3, 1]
 
 
+def test_csv_field_count_on_a_very_long_quoted_field(spark):
+    line = '1,"' + "calm, clear " * 100_000 + '""x""",3'
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(csv_field_count("line").alias("n")).first().n == 3
+
+
 def test_logbook_parse_quotes_and_headers(spark):
     header = '"RecID","ShipName","Nationality","Year","Month","Day","Latitude","Longitude","WindDirection","WindForce","Remarks"'
     rows = [

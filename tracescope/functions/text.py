@@ -15,8 +15,9 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # One or more ASCII digits (a logbook year).
 DIGITS_TEXT = r"^[0-9]+$"
-# A double-quoted CSV field, doubled quotes allowed inside.
-QUOTED_FIELD = r'"([^"]|"")*"'
+# A double-quoted CSV field, doubled quotes allowed inside.  Possessive
+# quantifiers keep Java's matcher iterative on long quoted fields.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
 def _col(c: Column | str) -> Column:
