@@ -193,3 +193,49 @@ SELECT table_name, max(of_n) AS n_declared, count(*) FILTER (WHERE shard) AS n_p
   max(n) FILTER (WHERE shard) AS largest_shard_lines
 FROM g GROUP BY table_name
 """
+
+
+def _fits_sql(fmt: str, v: str) -> str:
+    if fmt == "INTEGER":
+        return f"({v} = '' OR (regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS BIGINT) IS NOT NULL))"
+    if fmt == "FLOAT":
+        return (
+            f"({v} = '' OR (regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({v} AS DOUBLE))))"
+        )
+    if fmt == "BOOLEAN":
+        return f"({v} IN ('', '0', '1'))"
+    return "true"
+
+
+def _shard_lines_sql(table: str) -> str:
+    return f"""(SELECT t, string_split(t, ',') AS f FROM (
+      SELECT CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS t
+      FROM trace_lines WHERE regexp_full_match(file_path, '{table}/part-[0-9]{{5}}-of-[0-9]{{5}}\\.csv\\.gz')))"""
+
+
+def _format_violations_sql() -> str:
+    parts = []
+    for name, spec in TRACE_TABLES.items():
+        fits = " AND ".join(_fits_sql(f.fmt, f"f[{i}]") for i, f in enumerate(spec.fields, start=1))
+        parts.append(f"""SELECT '{name}' AS table_name, count(*) FILTER (WHERE t <> '') AS n_lines,
+  count(*) FILTER (WHERE t = '') AS n_blank,
+  count(*) FILTER (WHERE t <> '' AND len(f) <> {spec.width}) AS n_bad_width,
+  count(*) FILTER (WHERE t <> '' AND len(f) = {spec.width} AND NOT ({fits})) AS n_bad_format
+FROM {_shard_lines_sql(name)} HAVING count(*) > 0""")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _mandatory_field_gaps_sql() -> str:
+    parts = []
+    for name, spec in TRACE_TABLES.items():
+        for i, f in enumerate(spec.fields, start=1):
+            if f.mandatory:
+                parts.append(f"""SELECT '{name}' AS table_name, '{f.name}' AS field,
+  count(*) FILTER (WHERE t <> '' AND len(f) = {spec.width} AND f[{i}] = '') AS n_missing
+FROM {_shard_lines_sql(name)}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+FORMAT_VIOLATIONS_SQL = _format_violations_sql()
+MANDATORY_FIELD_GAPS_SQL = _mandatory_field_gaps_sql()
