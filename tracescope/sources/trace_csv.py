@@ -43,3 +43,27 @@ def head_in_file_order(scan: DataFrame, n: int) -> DataFrame:
     full sort).
     """
     return scan.orderBy("_uri", "_block", "_seq").limit(n).drop("_uri", "_block", "_seq")
+
+
+def scan_job_events(spark: SparkSession, shard_root: str) -> DataFrame:
+    return scan_trace_table(spark, shard_root, "job_events")
+
+
+def scan_task_events(spark: SparkSession, shard_root: str) -> DataFrame:
+    return scan_trace_table(spark, shard_root, "task_events")
+
+
+def scan_machine_events(spark: SparkSession, shard_root: str) -> DataFrame:
+    return scan_trace_table(spark, shard_root, "machine_events")
+
+
+def scan_machine_attributes(spark: SparkSession, shard_root: str) -> DataFrame:
+    return scan_trace_table(spark, shard_root, "machine_attributes")
+
+
+def scan_task_constraints(spark: SparkSession, shard_root: str) -> DataFrame:
+    return scan_trace_table(spark, shard_root, "task_constraints")
+
+
+def scan_task_usage(spark: SparkSession, shard_root: str) -> DataFrame:
+    return scan_trace_table(spark, shard_root, "task_usage")
