@@ -9,6 +9,7 @@ from compare import assert_same_rows
 
 MODULES = [
     "tracescope.plans.logbook",
+    "tracescope.ingest.logbook",
     "tracescope.plans.profiling",
     "tracescope.plans.quality",
     "tracescope.plans.machines",

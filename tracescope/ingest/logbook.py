@@ -136,3 +136,53 @@ def logbook_year_nationality_counts_query(spark: SparkSession, root: str) -> Dat
 
 def logbook_duplicate_records_query(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_records(_parsed(spark, root))
+
+
+# DuckDB statements that state the same results over the stored tables.  A
+# field is a quoted run (doubled quotes inside) or a run without commas.
+_PARSED_SQL = r"""
+WITH raw AS (
+  SELECT file_path, line_no, line, regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS rf
+  FROM logbook_lines WHERE line <> ''),
+p AS (
+  SELECT file_path, line_no, line,
+    list_transform(rf, lambda x: CASE WHEN starts_with(x, '"') AND ends_with(x, '"') AND length(x) >= 2
+                                      THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM raw),
+ok AS (SELECT * FROM p WHERE f[1] <> 'RecID' AND len(f) = 11)
+"""
+
+
+def _typed_sql(kind: str, v: str) -> str:
+    t = f"regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
+    if kind in ("bigint", "int"):
+        return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS {kind.upper()}) END"
+    if kind == "double":
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
+        )
+    if kind == "year":
+        return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS INT) END"
+    return f"NULLIF({v}, '')"
+
+
+OBSERVATIONS_SQL = _PARSED_SQL + "SELECT " + ", ".join(
+    f"{_typed_sql(kind, f'f[{i}]')} AS {name}" for i, (_, name, kind) in enumerate(LOGBOOK_COLUMNS, start=1)
+) + " FROM ok"
+
+LOGBOOK_BAD_YEARS_SQL = _PARSED_SQL + (
+    f"SELECT file_path, line_no, f[4] AS raw_year FROM ok WHERE {_typed_sql('year', 'f[4]')} IS NULL"
+)
+
+LOGBOOK_YEAR_NATIONALITY_COUNTS_SQL = _PARSED_SQL + (
+    f"SELECT {_typed_sql('year', 'f[4]')} AS yr, "
+    "NULLIF(regexp_replace(f[3], '[\\s\\x0B\\x{85}\\p{Z}]', '', 'g'), '') AS nationality, count(*) AS n_rows "
+    "FROM ok GROUP BY ALL"
+)
+
+LOGBOOK_DUPLICATE_RECORDS_SQL = _PARSED_SQL + (
+    f"SELECT rec_id, count(*) AS n_lines, count(DISTINCT line) AS n_versions FROM "
+    f"(SELECT {_typed_sql('bigint', 'f[1]')} AS rec_id, line FROM ok) "
+    "WHERE rec_id IS NOT NULL GROUP BY rec_id HAVING count(*) >= 2"
+)
