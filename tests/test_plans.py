@@ -59,3 +59,14 @@ def test_partition_count_does_not_change_results(spark, data_dir, query):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == many
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys, tmp_path):
+    from tracescope.__main__ import jobs, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "category_sample" in listed and "task_usage_summary" in listed and len(listed) == len(jobs())
+    out = str(tmp_path / "sample")
+    assert main(["category_sample", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == 5
