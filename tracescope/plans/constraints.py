@@ -94,21 +94,22 @@ def eligible_machines(constraints: DataFrame, machines: DataFrame, attributes: D
         F.count(F.lit(1)).alias("n_constraints"),
         F.array_sort(F.collect_set(F.struct("cid", "kind"))).alias("sig"),
     )
-    sigs = per_task.select("sig").distinct()
-    members = sigs.select("sig", F.explode("sig").alias("m")).select(
-        "sig", F.col("m.cid").alias("cid"), F.col("m.kind").alias("kind")
+    admitting = F.filter("sig", lambda m: m["kind"].startswith("pos") | (m["kind"] == "never"))
+    # Every set also admits from the universe of live machines, hence + 1.
+    sigs = per_task.select("sig").distinct().withColumn("n_pos", F.size(admitting) + 1)
+    members = sigs.select("sig", "n_pos", F.explode("sig").alias("m")).select(
+        "sig", "n_pos", F.col("m.cid").alias("cid"), F.col("m.kind").alias("kind")
     ).filter(F.col("kind") != "always")
-    members = members.unionByName(sigs.select("sig", F.lit(UNIVERSE).alias("cid"), F.lit("pos_all").alias("kind")))
-    n_pos = members.groupBy("sig").agg(
-        F.count(F.when(F.col("kind").startswith("pos") | (F.col("kind") == "never"), F.lit(1))).alias("n_pos")
+    members = members.unionByName(
+        sigs.select("sig", "n_pos", F.lit(UNIVERSE).alias("cid"), F.lit("pos_all").alias("kind"))
     )
     joined = members.join(bitmaps, "cid")
     positive = F.col("kind").startswith("pos")
-    per_bucket = joined.groupBy("sig", "bucket").agg(
+    per_bucket = joined.groupBy("sig", "n_pos", "bucket").agg(
         F.count(F.when(positive, F.lit(1))).alias("n_pos_rows"),
         F.bitmap_and_agg(F.when(positive, F.col("bitmap"))).alias("admit"),
         F.bitmap_or_agg(F.when(~positive, F.col("bitmap"))).alias("reject"),
-    ).join(n_pos, "sig")
+    )
     complete = per_bucket.filter(F.col("n_pos_rows") == F.col("n_pos"))
     # admit AND reject, as an AND-aggregate over the two bitmaps.
     both = complete.select(
