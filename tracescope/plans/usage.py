@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracescope.catalog import MACHINE_ADD, MACHINE_UPDATE, TRACE_START, US_PER_HOUR
+from tracescope.catalog import MACHINE_ADD, MACHINE_UPDATE, TRACE_END, TRACE_START, US_PER_HOUR
 from tracescope.operators.ordering import smallest_k
 from tracescope.operators.rows import cpu_seconds, distinct_rows, latest
 from tracescope.plans.jobs import task_events
 from tracescope.plans.machines import machine_events
+from tracescope.plans.tasks import TASK_ATTEMPT_SPANS_SQL, task_attempt_spans
 from tracescope.session import scratch_path
 from tracescope.sources.files import read_table
 
@@ -162,7 +163,18 @@ def machine_hourly_utilization(usage: DataFrame, machines: DataFrame, deduplicat
         .groupBy("machine_id", "hour")
         .agg(F.sum(F.col("cpu_rate") * F.col("overlap_us") / F.lit(float(US_PER_HOUR))).alias("avg_cpu"))
     )
-    changes = (
+    return with_capacity(used, machine_hourly_capacity(machines)).select(
+        "machine_id",
+        "hour",
+        "avg_cpu",
+        "capacity",
+        F.when(F.col("capacity") != 0, F.col("avg_cpu") / F.col("capacity")).alias("utilization"),
+    )
+
+
+def machine_hourly_capacity(machines: DataFrame) -> DataFrame:
+    """Capacity change points: (machine, first hour it applies, latest (time, cpus))."""
+    return (
         distinct_rows(machines)
         .filter(F.col("event_type").isin(MACHINE_ADD, MACHINE_UPDATE) & F.col("cpus").isNotNull())
         .withColumn(
@@ -176,17 +188,80 @@ def machine_hourly_utilization(usage: DataFrame, machines: DataFrame, deduplicat
         .groupBy("machine_id", "hour")
         .agg(latest("time", "cpus").alias("_cap"))
     )
-    events = used.select("machine_id", "hour", "avg_cpu", F.lit(None).cast("struct<time:bigint,cpus:double>").alias("_cap"), F.lit(1).alias("_kind")).unionByName(
-        changes.select("machine_id", "hour", F.lit(None).cast("double").alias("avg_cpu"), "_cap", F.lit(0).alias("_kind"))
+
+
+def with_capacity(per_hour: DataFrame, changes: DataFrame) -> DataFrame:
+    """Attach to (machine, hour) rows the capacity of the latest change at or before
+    the hour's start, by carrying change points forward in a per-machine window;
+    a machine has at most one row per hour, so its window stays small."""
+    cols = [c for c in per_hour.columns if c not in ("machine_id", "hour")]
+    events = per_hour.select(
+        "machine_id", "hour", *cols,
+        F.lit(None).cast("struct<time:bigint,cpus:double>").alias("_cap"), F.lit(1).alias("_kind"),
+    ).unionByName(
+        changes.select(
+            "machine_id", "hour", *[F.lit(None).cast(per_hour.schema[c].dataType).alias(c) for c in cols],
+            "_cap", F.lit(0).alias("_kind"),
+        )
     )
     w = Window.partitionBy("machine_id").orderBy("hour", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     carried = events.withColumn("capacity", F.last("_cap", ignorenulls=True).over(w)["cpus"])
+    return carried.filter(F.col("_kind") == 1).drop("_cap", "_kind")
+
+
+def placement_requests(events: DataFrame) -> DataFrame:
+    """Task placements with the CPU requested when each started.
+
+    A placement runs from its start to its end, or, when its end is unknown,
+    to the task's next placement or the end of the trace.  The request is the
+    task's latest non-null ``cpu_request`` at or before the start (ties: the
+    larger); it is carried forward with a per-task window over request rows
+    and placements, so no placement is paired with every request row.
+    """
+    spans = task_attempt_spans(events)
+    nxt = Window.partitionBy(*TASK).orderBy("attempt")
+    spans = spans.withColumn(
+        "stop", F.coalesce("end_time", F.lead("start_time").over(nxt), F.lit(TRACE_END))
+    ).filter(F.col("machine_id").isNotNull())
+    requests = (
+        distinct_rows(events)
+        .filter(F.col("cpu_request").isNotNull())
+        .groupBy(*TASK, "time")
+        .agg(F.max("cpu_request").alias("_req"))
+    )
+    rows = spans.select(*TASK, F.col("start_time").alias("time"), "machine_id", "stop", F.lit(1).alias("_kind"),
+                        F.lit(None).cast("double").alias("_req")).unionByName(
+        requests.select(*TASK, "time", F.lit(None).cast("bigint").alias("machine_id"),
+                        F.lit(None).cast("bigint").alias("stop"), F.lit(0).alias("_kind"), "_req")
+    )
+    w = Window.partitionBy(*TASK).orderBy("time", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = rows.withColumn("cpu_request", F.last("_req", ignorenulls=True).over(w))
     return carried.filter(F.col("_kind") == 1).select(
-        "machine_id",
-        "hour",
-        "avg_cpu",
-        "capacity",
-        F.when(F.col("capacity") != 0, F.col("avg_cpu") / F.col("capacity")).alias("utilization"),
+        *TASK, "machine_id", F.col("time").alias("start_time"), F.col("stop").alias("end_time"), "cpu_request"
+    )
+
+
+def machine_overcommit(events: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per machine and trace hour: CPU requested by the placements running on it,
+    weighted by the share of the hour they ran, against the machine's capacity."""
+    p = placement_requests(events).filter(F.col("end_time") > F.col("start_time"))
+    first = F.floor((F.col("start_time") - F.lit(TRACE_START)) / F.lit(US_PER_HOUR))
+    last = F.floor((F.col("end_time") - F.lit(1) - F.lit(TRACE_START)) / F.lit(US_PER_HOUR))
+    spread = p.withColumn("_lo", F.greatest(first, F.lit(0)).cast("int")).withColumn(
+        "_hi", F.least(last, F.lit(TRACE_HOURS - 1)).cast("int")
+    ).filter(F.col("_lo") <= F.col("_hi"))
+    # A placement covers at most the 696 trace hours.
+    hours = spread.withColumn("hour", F.explode(F.sequence("_lo", "_hi")))
+    h_start = F.lit(TRACE_START) + F.col("hour").cast("long") * F.lit(US_PER_HOUR)
+    overlap = F.least(F.col("end_time"), h_start + F.lit(US_PER_HOUR)) - F.greatest(F.col("start_time"), h_start)
+    requested = hours.groupBy("machine_id", "hour").agg(
+        F.sum(F.col("cpu_request") * overlap / F.lit(float(US_PER_HOUR))).alias("requested_cpu"),
+        F.count(F.lit(1)).alias("n_placements"),
+    )
+    capacity = machine_hourly_capacity(machines)
+    return with_capacity(requested, capacity).select(
+        "machine_id", "hour", "n_placements", "requested_cpu", "capacity",
+        F.when(F.col("capacity") != 0, F.col("requested_cpu") / F.col("capacity")).alias("overcommit"),
     )
 
 
@@ -318,6 +393,10 @@ def cpi_by_platform_query(spark: SparkSession, root: str) -> DataFrame:
     return cpi_by_platform(task_usage(spark, root), machine_events(spark, root))
 
 
+def machine_overcommit_query(spark: SparkSession, root: str) -> DataFrame:
+    return machine_overcommit(task_events(spark, root), machine_events(spark, root))
+
+
 def cpu_usage_outliers_query(spark: SparkSession, root: str) -> DataFrame:
     return cpu_usage_outliers(task_usage(spark, root))
 
@@ -428,3 +507,34 @@ s AS (SELECT job_id, avg(cpu_rate) AS mu, stddev_pop(cpu_rate) AS sd FROM u GROU
 SELECT u.job_id, u.task_index, u.machine_id, u.start_time, u.end_time, u.cpu_rate, (u.cpu_rate - s.mu) / s.sd AS z
 FROM u JOIN s USING (job_id) WHERE s.sd > 0 AND u.cpu_rate > s.mu + 3 * s.sd
 """
+
+MACHINE_OVERCOMMIT_SQL = f"""
+WITH ev AS (SELECT DISTINCT * FROM task_events),
+spans AS (SELECT * FROM ({TASK_ATTEMPT_SPANS_SQL})),
+sp AS (
+  SELECT *, coalesce(end_time, lead(start_time) OVER (PARTITION BY job_id, task_index ORDER BY attempt),
+                     2506200000000) AS stop
+  FROM spans),
+req AS (
+  SELECT sp.machine_id, sp.start_time, sp.stop,
+    (SELECT arg_max(cpu_request, (time, cpu_request)) FROM ev e
+      WHERE e.job_id = sp.job_id AND e.task_index = sp.task_index AND e.cpu_request IS NOT NULL
+        AND e.time <= sp.start_time) AS cpu_request
+  FROM sp WHERE machine_id IS NOT NULL AND stop > start_time),
+hrs AS (
+  SELECT r.*, h.hour,
+    least(r.stop, 600000000 + (h.hour + 1) * 3600000000) - greatest(r.start_time, 600000000 + h.hour * 3600000000) AS ov
+  FROM req r, (SELECT CAST(range AS INT) AS hour FROM range(696)) h
+  WHERE r.start_time < 600000000 + (h.hour + 1) * 3600000000 AND r.stop > 600000000 + h.hour * 3600000000),
+agg AS (
+  SELECT machine_id, hour, count(*) AS n_placements, sum(cpu_request * ov / 3600000000.0) AS requested_cpu
+  FROM hrs GROUP BY ALL),
+me AS (SELECT DISTINCT * FROM machine_events WHERE event_type IN (0, 2) AND cpus IS NOT NULL),
+capped AS (
+  SELECT a.*, (SELECT cpus FROM me WHERE me.machine_id = a.machine_id AND me.time <= 600000000 + a.hour * 3600000000
+               ORDER BY time DESC, cpus DESC LIMIT 1) AS capacity
+  FROM agg a)
+SELECT machine_id, hour, n_placements, requested_cpu, capacity,
+  CASE WHEN capacity <> 0 THEN requested_cpu / capacity END AS overcommit
+FROM capped
+"""
