@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from tracescope.catalog import LOGBOOK_MARKER
 from tracescope.functions.text import field_at, remove_spaces, split_fields, strip_quotes
 from tracescope.operators.ordering import smallest_k as take_smallest
-from tracescope.plans.logbook import data_lines, logbook_lines, nationalities, years
+from tracescope.plans.logbook import data_lines, field_by_name, logbook_lines, nationalities, years
 from tracescope.sources.files import cache_reuse
 
 
 def project_column(lines: DataFrame, name: str = "Nationality") -> DataFrame:
     """The named column of every data line, duplicates kept."""
-    from tracescope.plans.logbook import field_by_name
-
     return data_lines(lines).select(field_by_name(lines, name).alias(name.lower()))
 
 
