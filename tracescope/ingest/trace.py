@@ -74,9 +74,10 @@ def ingest_table(spark: SparkSession, shard_root: str, table: str, out_root: str
     and write rejects to ``{out_root}/_quarantine/{table}``; returns the typed table."""
     spec = TRACE_TABLES[table]
     out = f"{out_root.rstrip('/')}/{table}"
-    typed_rows(read_shards(spark, shard_root, table).select("line"), spec).write.mode(
-        "errorifexists"
-    ).parquet(out)
+    # Sorting each task's rows by time (no shuffle) makes the Parquet row-group
+    # statistics selective, so later time-range filters skip most of the data.
+    typed = typed_rows(read_shards(spark, shard_root, table).select("line"), spec)
+    typed.sortWithinPartitions(spec.column_names[0]).write.mode("errorifexists").parquet(out)
     rejected_rows(read_shards(spark, shard_root, table), spec).write.mode(
         "errorifexists"
     ).parquet(f"{out_root.rstrip('/')}/_quarantine/{table}")
