@@ -149,3 +149,18 @@ def test_merge_is_idempotent(spark, data_dir):
     again = sorted(map(tuple, merge_attributes_job(spark, changes, path).collect()), key=str)
     want = sorted(map(tuple, attributes_as_of(changes, MERGE_TO).collect()), key=str)
     assert first == again == want and MERGE_FROM < MERGE_TO
+
+
+def test_machine_state_stream_with_late_rows_and_restarts(spark, data_dir):
+    from tracescope.plans.machines import machine_state as batch_state
+
+    src = os.path.join(data_dir, "odd")
+    events = spark.read.parquet(f"{src}/machine_events.parquet")
+    staged = tempfile.mkdtemp(prefix="run-")
+    out = tempfile.mkdtemp(prefix="run-")
+    # Later times first, so earlier rows arrive late in the stream.
+    parts = [events.filter(F.col("time") >= 1_500_000_000_000), events.filter(F.col("time") < 1_500_000_000_000)]
+    for part in parts:
+        part.write.mode("append").parquet(f"{staged}/machine_events")
+        result = trace_streams.machine_state(spark, f"{staged}/machine_events", f"{out}/state", f"{out}/ckpt")
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, batch_state(events).collect()), key=str)

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracescope.catalog import JOB_EVENTS, TASK_EVENTS, TASK_USAGE
+from tracescope.catalog import JOB_EVENTS, MACHINE_ADD, MACHINE_EVENTS, MACHINE_UPDATE, TASK_EVENTS, TASK_USAGE
 from tracescope.operators.rows import latest
+from tracescope.plans.machines import MACHINE_LATEST_STATE_SQL
 from tracescope.session import scratch_path
 from tracescope.sources.tables import VersionedTable, write_once
 
@@ -132,6 +133,55 @@ def job_state(
     return table.read()
 
 
+_MACHINE_STATE = (
+    "machine_id bigint, _last struct<time:bigint,event_type:bigint>, "
+    "_p struct<time:bigint,platform_id:string>, _c struct<time:bigint,cpus:double>, "
+    "_m struct<time:bigint,memory:double>"
+)
+
+
+def machine_state(
+    spark: SparkSession, folder: str, out_path: str, checkpoint: str, file_glob: str = "*.parquet"
+) -> DataFrame:
+    """Live machine table kept current from streamed machine events by upserts.
+
+    The state keeps, per machine, the latest (time, event type) and the latest
+    non-null platform, CPUs and memory of add/update rows, each with its time,
+    so a late row can still win.  Each batch is reduced per machine and merged
+    into the previous state version with ``greatest``; the reported table is
+    the state flattened, the same as the batch machine_latest_state report.
+    """
+    events = table_stream(spark, folder, MACHINE_EVENTS.schema, file_glob)
+    table = VersionedTable(spark, out_path)
+    add_or_update = F.col("event_type").isin(MACHINE_ADD, MACHINE_UPDATE)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        reduced = batch.groupBy("machine_id").agg(
+            latest("time", "event_type").alias("_last"),
+            latest("time", "platform_id", where=add_or_update & F.col("platform_id").isNotNull()).alias("_p"),
+            latest("time", "cpus", where=add_or_update & F.col("cpus").isNotNull()).alias("_c"),
+            latest("time", "memory", where=add_or_update & F.col("memory").isNotNull()).alias("_m"),
+        )
+        prev = table.read(batch_id) if batch_id in table.versions() else spark.createDataFrame([], _MACHINE_STATE)
+        merged = prev.alias("s").join(reduced.alias("b"), "machine_id", "full_outer").select(
+            "machine_id",
+            *[F.greatest(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c) for c in ("_last", "_p", "_c", "_m")],
+        )
+        table.write_version(merged, batch_id + 1)
+
+    _run(events.writeStream.foreachBatch(upsert), checkpoint)
+    state = table.read()
+    return state.select(
+        "machine_id",
+        F.col("_last.time").alias("last_time"),
+        F.col("_last.event_type").alias("last_event_type"),
+        F.col("_last.event_type").isin(MACHINE_ADD, MACHINE_UPDATE).alias("is_live"),
+        F.col("_p.platform_id").alias("platform_id"),
+        F.col("_c.cpus").alias("cpus"),
+        F.col("_m.memory").alias("memory"),
+    )
+
+
 def _stream_entry(job, table: str, name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         base = scratch_path(spark, name)
@@ -144,6 +194,7 @@ def _stream_entry(job, table: str, name: str):
 stream_task_event_counts_query = _stream_entry(task_event_counts, "task_events", "stream_task_event_counts")
 stream_usage_windows_query = _stream_entry(usage_windows, "task_usage", "stream_usage_windows")
 stream_job_state_query = _stream_entry(job_state, "job_events", "stream_job_state")
+stream_machine_state_query = _stream_entry(machine_state, "machine_events", "stream_machine_state")
 
 STREAM_TASK_EVENT_COUNTS_SQL = """
 SELECT CAST(floor(time / 60000000) AS BIGINT) AS minute, event_type, count(*) AS n_events FROM task_events GROUP BY ALL
@@ -161,3 +212,5 @@ SELECT job_id, max(time) AS last_time,
     AS last_event_type
 FROM job_events GROUP BY job_id
 """
+
+STREAM_MACHINE_STATE_SQL = MACHINE_LATEST_STATE_SQL
