@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracescope.catalog import AFTER_TRACE, BEFORE_TRACE
+from tracescope.catalog import AFTER_TRACE, BEFORE_TRACE, TRACE_START, US_PER_DAY
 from tracescope.operators.rows import count_where, cpu_seconds, distinct_rows, in_trace
 from tracescope.plans.jobs import job_events, job_outcomes, task_events
 from tracescope.plans.machines import machine_events
@@ -39,6 +39,33 @@ def job_usage_report(jobs: DataFrame, tasks: DataFrame, usage: DataFrame) -> Dat
     )
 
 
+def user_daily_cpu_share(jobs: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per user and trace day: CPU-seconds of the user's jobs and their share of the day's total.
+
+    A job's user is the smallest non-null user name of its job events (NULL
+    when unknown); a window counts on the day its start falls in.  Usage is
+    summed per (job, day) before it meets the per-job users, so a job holding
+    a large share of the rows reaches the join as a few rows.
+    """
+    per_job_day = (
+        distinct_rows(usage)
+        .filter(in_trace("start_time") & F.col("cpu_rate").isNotNull())
+        .groupBy("job_id", F.floor((F.col("start_time") - F.lit(TRACE_START)) / F.lit(US_PER_DAY)).cast("int").alias("day"))
+        .agg(F.sum(cpu_seconds()).alias("cpu_seconds"))
+    )
+    users = distinct_rows(jobs).groupBy("job_id").agg(F.min("user_name").alias("user_name"))
+    per_user = (
+        per_job_day.join(users, "job_id", "left")
+        .groupBy("user_name", "day")
+        .agg(F.sum("cpu_seconds").alias("cpu_seconds"))
+    )
+    # One row per user and day: the window per day is small.
+    total = F.sum("cpu_seconds").over(Window.partitionBy("day"))
+    return per_user.select(
+        "user_name", "day", "cpu_seconds", F.when(total != 0, F.col("cpu_seconds") / total).alias("share")
+    )
+
+
 def write_job_usage_report(jobs: DataFrame, tasks: DataFrame, usage: DataFrame, path: str) -> DataFrame:
     job_usage_report(jobs, tasks, usage).write.mode("errorifexists").parquet(path)
     return jobs.sparkSession.read.parquet(path)
@@ -116,6 +143,10 @@ def out_of_range_times_query(spark: SparkSession, root: str) -> DataFrame:
     return out_of_range_times({n: read_table(spark, root, n) for n in names})
 
 
+def user_daily_cpu_share_query(spark: SparkSession, root: str) -> DataFrame:
+    return user_daily_cpu_share(job_events(spark, root), task_usage(spark, root))
+
+
 def job_usage_report_query(spark: SparkSession, root: str) -> DataFrame:
     return write_job_usage_report(
         job_events(spark, root), task_events(spark, root), task_usage(spark, root),
@@ -165,3 +196,17 @@ OUT_OF_RANGE_TIMES_SQL = " UNION ALL ".join(
   count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM {t}"""
     for t, c in TIME_COLUMNS
 )
+
+USER_DAILY_CPU_SHARE_SQL = """
+WITH u AS (
+  SELECT job_id, CAST(floor((start_time - 600000000) / 86400000000) AS INT) AS day,
+    cpu_rate * (end_time - start_time) / 1000000.0 AS cs
+  FROM (SELECT DISTINCT * FROM task_usage)
+  WHERE start_time BETWEEN 600000000 AND 2506200000000 AND cpu_rate IS NOT NULL),
+j AS (SELECT job_id, min(user_name) AS user_name FROM job_events GROUP BY job_id),
+p AS (SELECT j.user_name, u.day, sum(u.cs) AS cpu_seconds FROM u LEFT JOIN j USING (job_id) GROUP BY ALL)
+SELECT user_name, day, cpu_seconds,
+  CASE WHEN sum(cpu_seconds) OVER (PARTITION BY day) <> 0 THEN cpu_seconds / sum(cpu_seconds) OVER (PARTITION BY day) END
+    AS share
+FROM p
+"""
