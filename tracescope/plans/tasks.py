@@ -227,6 +227,37 @@ def task_attempt_spans(events: DataFrame) -> DataFrame:
     )
 
 
+def eviction_recovery(events: DataFrame) -> DataFrame:
+    """Per evicted placement: when and where the task was placed next.
+
+    Built on the placement spans; the next placement is the task's next
+    attempt (NULL when the task was never placed again).
+    """
+    spans = task_attempt_spans(events)
+    nxt = Window.partitionBy(*TASK).orderBy("attempt")
+    return (
+        spans.select(
+            *TASK,
+            "attempt",
+            F.col("machine_id").alias("evicted_from"),
+            F.col("end_time").alias("evict_time"),
+            "end_event_type",
+            F.lead("start_time").over(nxt).alias("next_start"),
+            F.lead("machine_id").over(nxt).alias("next_machine_id"),
+        )
+        .filter(F.col("end_event_type") == EVICT)
+        .select(
+            *TASK,
+            "attempt",
+            "evicted_from",
+            "evict_time",
+            "next_start",
+            "next_machine_id",
+            (F.col("next_start") - F.col("evict_time")).alias("recovery_us"),
+        )
+    )
+
+
 def constraint_operator_mix(constraints: DataFrame) -> DataFrame:
     c = distinct_rows(constraints)
     return c.groupBy("attribute_name", "comparison_operator").agg(
@@ -256,6 +287,10 @@ def task_attempt_spans_query(spark: SparkSession, root: str) -> DataFrame:
     return task_attempt_spans(task_events(spark, root))
 
 
+def eviction_recovery_query(spark: SparkSession, root: str) -> DataFrame:
+    return eviction_recovery(task_events(spark, root))
+
+
 def tasks_per_job_query(spark: SparkSession, root: str) -> DataFrame:
     return tasks_per_job(task_events(spark, root))
 
@@ -421,3 +456,14 @@ SELECT job_id, task_index, attempt, machine_id, time AS start_time,
   CASE WHEN en IS NOT NULL AND (next_sched IS NULL OR en[1] <= next_sched) THEN en[2] END AS end_event_type
 FROM ends
 """
+
+EVICTION_RECOVERY_SQL = f"""
+WITH spans AS (SELECT * FROM ({TASK_ATTEMPT_SPANS_SQL})),
+n AS (
+  SELECT *, lead(start_time) OVER (PARTITION BY job_id, task_index ORDER BY attempt) AS next_start,
+    lead(machine_id) OVER (PARTITION BY job_id, task_index ORDER BY attempt) AS next_machine_id
+  FROM spans)
+SELECT job_id, task_index, attempt, machine_id AS evicted_from, end_time AS evict_time, next_start,
+  next_machine_id, next_start - end_time AS recovery_us
+FROM n WHERE end_event_type = 2
+"""
