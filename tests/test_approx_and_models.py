@@ -129,3 +129,14 @@ def test_cpu_model_beats_the_mean_on_held_out_tasks(spark, data_dir):
         F.avg((F.lit(mean) - F.col("mean_cpu_rate")) ** 2).alias("mean"),
     ).first()
     assert errs.model < errs.mean
+
+
+def test_open_attribute_intervals_are_the_current_attributes(spark, root):
+    from tracescope.plans import attributes as A
+
+    changes = A.machine_attributes(spark, root)
+    open_ = A.attribute_value_intervals(changes).filter("valid_to IS NULL").select(
+        "machine_id", "attribute_name", "attribute_value"
+    )
+    current = A.attributes_as_of(changes).select("machine_id", "attribute_name", "attribute_value")
+    assert sorted(map(tuple, open_.collect()), key=str) == sorted(map(tuple, current.collect()), key=str)

@@ -8,7 +8,7 @@ largest value (a NULL value loses).  Repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracescope.operators.rows import count_where, distinct_rows, latest
@@ -77,6 +77,44 @@ def merge_attributes_job(
     return table.read()
 
 
+def attribute_value_intervals(changes: DataFrame) -> DataFrame:
+    """Each value a machine attribute held, with the interval it held it.
+
+    The change log is first reduced to one deciding change per pair and time
+    (deletion wins, else the largest value).  Consecutive settings of the
+    same value form one interval; it starts at the first of them and ends at
+    the pair's next change (a deletion or another value), NULL while the
+    value still holds.  Windows run per (machine, attribute), whose log is
+    short.
+    """
+    per_time = (
+        distinct_rows(changes)
+        .groupBy(*PAIR, "time")
+        .agg(latest("time", "attribute_deleted", "attribute_value").alias("_d"))
+        .select(*PAIR, "time", F.col("_d.attribute_deleted").alias("deleted"),
+                F.col("_d.attribute_value").alias("attribute_value"))
+    )
+    w = Window.partitionBy(*PAIR).orderBy("time")
+    prev_deleted = F.lag("deleted").over(w)
+    prev_value = F.lag("attribute_value").over(w)
+    starts = (
+        F.col("deleted") | prev_deleted.isNull() | prev_deleted | ~F.col("attribute_value").eqNullSafe(prev_value)
+    )
+    marked = per_time.withColumn("_new", starts.cast("int")).withColumn(
+        "_next", F.lead("time").over(w)
+    ).withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        marked.filter(~F.col("deleted"))
+        .groupBy(*PAIR, "_grp")
+        .agg(
+            F.first("attribute_value").alias("attribute_value"),
+            F.min("time").alias("valid_from"),
+            F.max_by("_next", "time").alias("valid_to"),
+        )
+        .drop("_grp")
+    )
+
+
 def attribute_value_distribution(changes: DataFrame) -> DataFrame:
     return (
         attributes_as_of(changes)
@@ -115,6 +153,10 @@ def merge_machine_attributes_query(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def attribute_value_intervals_query(spark: SparkSession, root: str) -> DataFrame:
+    return attribute_value_intervals(machine_attributes(spark, root))
+
+
 def attribute_churn_query(spark: SparkSession, root: str) -> DataFrame:
     return attribute_churn(machine_attributes(spark, root))
 
@@ -149,3 +191,22 @@ SELECT attribute_name, count(DISTINCT machine_id) AS n_machines,
     AS n_changed_machines
 FROM (SELECT DISTINCT * FROM machine_attributes) GROUP BY attribute_name
 """
+
+ATTRIBUTE_VALUE_INTERVALS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM machine_attributes),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY machine_id, attribute_name, time
+     ORDER BY attribute_deleted DESC, attribute_value DESC NULLS LAST) AS rn FROM ev),
+t AS (SELECT machine_id, attribute_name, time, attribute_deleted AS deleted, attribute_value FROM r WHERE rn = 1),
+m AS (
+  SELECT *,
+    lag(deleted) OVER w AS pd, lag(attribute_value) OVER w AS pv, lead(time) OVER w AS nxt
+  FROM t WINDOW w AS (PARTITION BY machine_id, attribute_name ORDER BY time)),
+g AS (
+  SELECT *, sum(CASE WHEN deleted OR pd IS NULL OR pd OR attribute_value IS DISTINCT FROM pv THEN 1 ELSE 0 END)
+    OVER (PARTITION BY machine_id, attribute_name ORDER BY time ROWS UNBOUNDED PRECEDING) AS grp
+  FROM m)
+SELECT machine_id, attribute_name, any_value(attribute_value) AS attribute_value, min(time) AS valid_from,
+  arg_max_null(nxt, time) AS valid_to
+FROM g WHERE NOT deleted GROUP BY machine_id, attribute_name, grp
+"""
