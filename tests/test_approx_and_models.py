@@ -140,3 +140,21 @@ def test_open_attribute_intervals_are_the_current_attributes(spark, root):
     )
     current = A.attributes_as_of(changes).select("machine_id", "attribute_name", "attribute_value")
     assert sorted(map(tuple, open_.collect()), key=str) == sorted(map(tuple, current.collect()), key=str)
+
+
+def test_queue_delay_percentiles_within_rank_tolerance(spark, root):
+    from tracescope.plans.tasks import task_scheduling_delay
+
+    per_group = defaultdict(list)
+    for r in task_scheduling_delay(task_events(spark, root)).collect():
+        per_group[(r.scheduling_class, r.priority)].append(r.delay_us)
+    got = {(r.scheduling_class, r.priority): r for r in approx.queue_delay_by_class_query(spark, root).collect()}
+    assert set(got) == set(per_group)
+    for key, values in per_group.items():
+        values.sort()
+        n, r = len(values), got[key]
+        assert r.n_tasks == n and r.p50_delay_us <= r.p90_delay_us <= r.p99_delay_us
+        tol = max(1, math.ceil(0.01 * n))
+        for q, v in zip((0.5, 0.9, 0.99), (r.p50_delay_us, r.p90_delay_us, r.p99_delay_us)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= tol

@@ -9,6 +9,7 @@ These trade exactness for bounded memory per group or per task:
 * heavy-hitter jobs with a Misra-Gries summary per partition (k counters
   in Arrow batches), merged by summing: estimates are low by at most
   N / (k + 1);
+* scheduling-delay percentiles per scheduling class and priority;
 * a Bernoulli row sample.
 """
 
@@ -20,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracescope.plans.jobs import task_events
+from tracescope.plans.tasks import task_scheduling_delay
 from tracescope.plans.usage import task_usage
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -92,6 +95,26 @@ def heavy_hitter_jobs(usage: DataFrame, share: float = HEAVY_SHARE, k: int = HEA
     ).select("job_id", F.col("n").alias("n_rows_est"))
 
 
+def queue_delay_by_class(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Scheduling-delay percentiles per scheduling class and priority.
+
+    Delays are those of the task scheduling-delay report (first in-trace
+    submit to the first placement after it).  Percentiles are approximate
+    (rank error at most n / accuracy) and take values from the data; each
+    group keeps a bounded summary, however many tasks it holds.
+    """
+    d = task_scheduling_delay(events)
+    q = F.percentile_approx("delay_us", list(QUANTILES), accuracy)
+    return d.groupBy("scheduling_class", "priority").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.avg("delay_us").alias("mean_delay_us"),
+        q.alias("_q"),
+    ).select(
+        "scheduling_class", "priority", "n_tasks", "mean_delay_us",
+        F.col("_q")[0].alias("p50_delay_us"), F.col("_q")[1].alias("p90_delay_us"), F.col("_q")[2].alias("p99_delay_us"),
+    )
+
+
 def sampled_task_usage(usage: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     return usage.sample(withReplacement=False, fraction=fraction, seed=seed)
 
@@ -108,5 +131,9 @@ def heavy_hitter_jobs_query(spark: SparkSession, root: str) -> DataFrame:
     return heavy_hitter_jobs(task_usage(spark, root))
 
 
+def queue_delay_by_class_query(spark: SparkSession, root: str) -> DataFrame:
+    return queue_delay_by_class(task_events(spark, root))
+
+
 def sampled_task_usage_query(spark: SparkSession, root: str) -> DataFrame:
     return sampled_task_usage(task_usage(spark, root))
