@@ -87,7 +87,9 @@ def ingest_logbook(spark: SparkSession, folder: str, out_root: str) -> DataFrame
     and its malformed lines into ``{out_root}/_quarantine``; returns the table."""
     out = f"{out_root.rstrip('/')}/observations"
     lines = scan_lines_with_position(spark, folder, LOGBOOK_FILES)
-    unnumbered = lines.select(F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), "line")
+    unnumbered = lines.select(
+        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), "line"
+    )
     observations(parse_logbook_lines(unnumbered)).write.mode("errorifexists").parquet(out)
     # Only malformed lines are numbered (blank lines still count as lines).
     malformed = (F.col("line") != "") & (csv_field_count("line") != WIDTH) & ~_is_header(F.col("line"))

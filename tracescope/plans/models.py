@@ -42,7 +42,9 @@ def machine_profiles(usage: DataFrame, machines: DataFrame) -> DataFrame:
     return prof.join(machine_platforms(machines), "machine_id", "left")
 
 
-def machine_usage_clusters(usage: DataFrame, machines: DataFrame, k: int = N_CLUSTERS, model_path: str | None = None) -> DataFrame:
+def machine_usage_clusters(
+    usage: DataFrame, machines: DataFrame, k: int = N_CLUSTERS, model_path: str | None = None
+) -> DataFrame:
     prof = machine_profiles(usage, machines)
     feats = ["mean_cpu_rate", "mean_memory", "mean_cpi"]
     imputed = [f"_{c}" for c in feats]

@@ -50,7 +50,10 @@ def user_daily_cpu_share(jobs: DataFrame, usage: DataFrame) -> DataFrame:
     per_job_day = (
         distinct_rows(usage)
         .filter(in_trace("start_time") & F.col("cpu_rate").isNotNull())
-        .groupBy("job_id", F.floor((F.col("start_time") - F.lit(TRACE_START)) / F.lit(US_PER_DAY)).cast("int").alias("day"))
+        .groupBy(
+            "job_id",
+            F.floor((F.col("start_time") - F.lit(TRACE_START)) / F.lit(US_PER_DAY)).cast("int").alias("day"),
+        )
         .agg(F.sum(cpu_seconds()).alias("cpu_seconds"))
     )
     users = distinct_rows(jobs).groupBy("job_id").agg(F.min("user_name").alias("user_name"))

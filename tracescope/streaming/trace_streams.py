@@ -125,7 +125,9 @@ def job_state(
             F.greatest(F.col("_s"), F.col("_b")).alias("_w"),
         )
         table.write_version(
-            merged.select("job_id", F.col("_w.time").alias("last_time"), F.col("_w.event_type").alias("last_event_type")),
+            merged.select(
+                "job_id", F.col("_w.time").alias("last_time"), F.col("_w.event_type").alias("last_event_type")
+            ),
             batch_id + 1,
         )
 
