@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracescope.operators.ordering import global_sequence
 from tracescope.plans.jobs import task_events
 from tracescope.plans.tasks import task_scheduling_delay
 from tracescope.plans.usage import task_usage
@@ -42,6 +43,33 @@ def approx_cpu_quantiles(usage: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
+def exact_cpu_quantiles(usage: DataFrame) -> DataFrame:
+    """Exact per-job CPU-rate percentiles: the value at rank ceil(q * n).
+
+    One distributed sort by (job, cpu_rate) numbers every row; a job's rows
+    are contiguous, so its first number and row count (a small aggregate)
+    turn global numbers into ranks within the job.  Range partitioning splits
+    a job holding a large share of the rows over many tasks, and no job's
+    values are ever gathered in one place.  A check for the approximate
+    report above.
+    """
+    # The row id breaks ties, so equal rates of one job also spread over tasks.
+    rows = usage.filter(F.col("cpu_rate").isNotNull()).select(
+        "job_id", "cpu_rate", F.monotonically_increasing_id().alias("_row")
+    )
+    numbered = global_sequence(rows, [F.col("job_id"), F.col("cpu_rate"), F.col("_row")], "seq")
+    per_job = numbered.groupBy("job_id").agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("n"))
+    ranked = numbered.join(per_job, "job_id").withColumn("_rank", F.col("seq") - F.col("_first") + 1)
+    targets = [F.ceil(F.lit(q) * F.col("n")).cast("bigint") for q in QUANTILES]
+    picked = ranked.filter(
+        (F.col("_rank") == targets[0]) | (F.col("_rank") == targets[1]) | (F.col("_rank") == targets[2])
+    )
+    return picked.groupBy("job_id", "n").agg(
+        *[F.max(F.when(F.col("_rank") == t, F.col("cpu_rate"))).alias(name)
+          for t, name in zip(targets, ("p50", "p90", "p99"))]
+    )
+
+
 def approx_distinct_machines_per_job(usage: DataFrame, lg_nominal: int = THETA_LG_NOMINAL) -> DataFrame:
     return usage.groupBy("job_id").agg(
         F.round(F.theta_sketch_estimate(F.theta_sketch_agg("machine_id", lg_nominal))).cast("bigint").alias(
@@ -123,6 +151,10 @@ def approx_cpu_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_cpu_quantiles(task_usage(spark, root))
 
 
+def exact_cpu_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
+    return exact_cpu_quantiles(task_usage(spark, root))
+
+
 def approx_distinct_machines_per_job_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_machines_per_job(task_usage(spark, root))
 
@@ -137,3 +169,16 @@ def queue_delay_by_class_query(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_task_usage_query(spark: SparkSession, root: str) -> DataFrame:
     return sampled_task_usage(task_usage(spark, root))
+
+
+EXACT_CPU_QUANTILES_SQL = """
+WITH r AS (
+  SELECT job_id, cpu_rate, row_number() OVER (PARTITION BY job_id ORDER BY cpu_rate) AS rk,
+    count(*) OVER (PARTITION BY job_id) AS n
+  FROM task_usage WHERE cpu_rate IS NOT NULL)
+SELECT job_id, n,
+  max(cpu_rate) FILTER (WHERE rk = CAST(ceil(0.5 * n) AS BIGINT)) AS p50,
+  max(cpu_rate) FILTER (WHERE rk = CAST(ceil(0.9 * n) AS BIGINT)) AS p90,
+  max(cpu_rate) FILTER (WHERE rk = CAST(ceil(0.99 * n) AS BIGINT)) AS p99
+FROM r GROUP BY job_id, n
+"""
