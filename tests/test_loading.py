@@ -164,3 +164,23 @@ def test_machine_state_stream_with_late_rows_and_restarts(spark, data_dir):
         part.write.mode("append").parquet(f"{staged}/machine_events")
         result = trace_streams.machine_state(spark, f"{staged}/machine_events", f"{out}/state", f"{out}/ckpt")
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, batch_state(events).collect()), key=str)
+
+
+def test_write_once_skips_committed_and_completes_unfinished(spark):
+    from tracescope.sources.tables import VersionedTable, is_committed, write_once
+
+    root = tempfile.mkdtemp(prefix="run-")
+    df = spark.range(5).toDF("x")
+    write_once(df, f"{root}/batch=1")
+    write_once(df, f"{root}/batch=1")  # a replay of the same batch
+    assert spark.read.parquet(f"{root}/batch=1").count() == 5
+    # A failed attempt leaves a folder without its commit marker; the retry completes it.
+    os.makedirs(f"{root}/batch=2/_temporary")
+    assert not is_committed(spark, f"{root}/batch=2")
+    write_once(df, f"{root}/batch=2")
+    assert is_committed(spark, f"{root}/batch=2") and spark.read.parquet(f"{root}/batch=2").count() == 5
+    table = VersionedTable(spark, f"{root}/table")
+    assert table.current_version() is None
+    table.commit(df)
+    table.commit(df.filter("x < 2"))
+    assert table.versions() == [1, 2] and table.read().count() == 2 and table.read(1).count() == 5
