@@ -28,28 +28,45 @@ def _bit_is_set(bitmap: str, bit: str):
     return F.expr(f"1 << ({bit} % 8)").bitwiseAND(byte) != 0
 
 
-def possibly_repeated(digests: DataFrame, digest: str, filter_megabytes: int = 64) -> DataFrame:
-    """``digests`` with a boolean ``repeated``: false only where no other row has the digest."""
-    most = filter_megabytes * 1024 * 1024 * 8 // BLOCK_BITS
-    blocks = max(1, min(most, -(-digests.count() * BITS_PER_ROW // BLOCK_BITS)))
-    hashed = digests.withColumn("_hash", F.xxhash64(digest)).select(
-        *digests.columns,
+def _hashed(df: DataFrame, key: str, blocks: int) -> DataFrame:
+    """``df`` with the filter's block and two bits for each key."""
+    return df.withColumn("_hash", F.xxhash64(key)).select(
+        *df.columns,
         F.expr(f"pmod(_hash, {blocks})").alias("_block"),
         F.expr("int(shiftrightunsigned(_hash, 34) & 32767)").alias("_bit1"),
         F.expr("int(shiftrightunsigned(_hash, 49))").alias("_bit2"),
     )
-    bloom = (
-        hashed.select("_block", F.explode(F.array_distinct(F.array("_bit1", "_bit2"))).alias("_bit"))
+
+
+def _blocks(rows: int, filter_megabytes: int) -> int:
+    return max(1, min(filter_megabytes * 1024 * 1024 * 8 // BLOCK_BITS, -(-rows * BITS_PER_ROW // BLOCK_BITS)))
+
+
+def _probe(df: DataFrame, key: str, bits: DataFrame, blocks: int, found: str) -> DataFrame:
+    """``df`` with a boolean ``found``: whether both bits of its key are in ``bits`` (_block, _bit)."""
+    bloom = bits.groupBy("_block").agg(F.bitmap_construct_agg(F.col("_bit")).alias("_bitmap"))
+    both = _bit_is_set("_bitmap", "_bit1") & _bit_is_set("_bitmap", "_bit2")
+    return _hashed(df, key, blocks).join(F.broadcast(bloom), "_block", "left").select(*df.columns, F.coalesce(both, F.lit(False)).alias(found))
+
+
+def possibly_repeated(digests: DataFrame, digest: str, filter_megabytes: int = 64) -> DataFrame:
+    """``digests`` with a boolean ``repeated``: false only where no other row has the digest."""
+    blocks = _blocks(digests.count(), filter_megabytes)
+    bits = (
+        _hashed(digests.select(digest), digest, blocks)
+        .select("_block", F.explode(F.array_distinct(F.array("_bit1", "_bit2"))).alias("_bit"))
         .groupBy("_block", "_bit")
         .agg(F.count(F.lit(1)).alias("_hits"))
         .filter("_hits > 1")
-        .groupBy("_block")
-        .agg(F.bitmap_construct_agg(F.col("_bit")).alias("_bitmap"))
-    )
-    both = _bit_is_set("_bitmap", "_bit1") & _bit_is_set("_bitmap", "_bit2")
-    return hashed.join(F.broadcast(bloom), "_block", "left").select(
-        *digests.columns, F.coalesce(both, F.lit(False)).alias("repeated")
     )
+    return _probe(digests, digest, bits, blocks, "repeated")
+
+
+def possibly_among(df: DataFrame, key: str, keys: DataFrame, filter_megabytes: int = 64) -> DataFrame:
+    """``df`` with a boolean ``among``: false only where its key isn't in the column of that name of ``keys``."""
+    blocks = _blocks(keys.count(), filter_megabytes)
+    bits = _hashed(keys.select(key), key, blocks).select("_block", F.explode(F.array("_bit1", "_bit2")).alias("_bit"))
+    return _probe(df, key, bits, blocks, "among")
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_megabytes: int = 64) -> DataFrame:
