@@ -9,7 +9,8 @@ are candidates, and a banded bit-parallel edit distance decides.
 
 In a bucket of lines with one key, every line is first compared with one of
 them; only those that are farther from it are compared with the rest, so a
-family of near-equal lines costs one comparison a line.  Only hashes are
+family of near-equal lines costs one comparison a line.  Of the rest, only lines
+whose character pairs are nearly the same are compared in full.  Only hashes are
 shuffled; texts are fetched for candidates alone.
 """
 
@@ -95,6 +96,16 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(reach[-1] >> (len(b) - len(a) + most) & 1)
 
 
+def signature(text: str) -> int:
+    """One bit for each of 64 hash values of two neighbouring characters: whether an odd number of such pairs has it.
+
+    An edit takes away or adds at most four pairs, so it changes at most four bits.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    hashes = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(58)
+    return int(np.packbits(np.bincount(hashes.astype(np.int64), minlength=64) & 1).view(np.int64)[0])
+
+
 def _keys(max_edits: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -137,6 +148,10 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
 
+    @F.pandas_udf("long")
+    def signatures(texts: pd.Series) -> pd.Series:
+        return pd.Series([signature(t) for t in texts], dtype="int64")
+
     by_key = Window.partitionBy("key").orderBy("line")
     members = staged(
         lines.mapInArrow(_keys(max_edits), "key long, line long")
@@ -148,17 +163,26 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     )
     wanted = staged(members.select("line").union(members.select("leader")).distinct(), "candidate-lines")
     texts = staged(
-        possibly_among(lines, "line", wanted).filter("among").join(wanted, "line", "left_semi").groupBy("line").agg(F.min("chars").alias("chars")),
+        possibly_among(lines, "line", wanted)
+        .filter("among")
+        .join(wanted, "line", "left_semi")
+        .groupBy("line")
+        .agg(F.min("chars").alias("chars"))
+        .withColumn("signature", signatures("chars")),
         "candidate-texts",
     )
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        a, b = texts.toDF("a", "a_chars"), texts.toDF("b", "b_chars")
+        a, b = (texts.select(F.col("line").alias(x), F.col("chars").alias(f"{x}_chars")) for x in "ab")
         return staged(pairs.distinct().join(a, "a").join(b, "b").filter(close("a_chars", "b_chars")).select("a", "b"), name)
 
     to_leader = verified(members.select(F.col("line").alias("a"), F.col("leader").alias("b")), "leader-links")
     far = members.join(to_leader, (F.col("line") == F.col("a")) & (F.col("leader") == F.col("b")), "left_anti")
-    others = far.select("key", F.col("line").alias("a")).join(members.select("key", F.col("line").alias("b")), "key").filter("a <> b")
+    signed = texts.select("line", "signature")
+    one = far.join(signed, "line").select("key", F.col("line").alias("a"), F.col("signature").alias("a_signature"))
+    other = members.join(signed, "line").select("key", F.col("line").alias("b"), F.col("signature").alias("b_signature"))
+    alike = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 4 * max_edits
+    others = one.join(other, "key").filter((F.col("a") != F.col("b")) & alike)
     return to_leader.union(verified(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "other-links"))
 
 
