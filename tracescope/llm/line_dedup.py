@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracescope.llm.exact_dedup import possibly_among
@@ -96,14 +96,15 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(reach[-1] >> (len(b) - len(a) + most) & 1)
 
 
-def signature(text: str) -> int:
-    """One bit for each of 64 hash values of two neighbouring characters: whether an odd number of such pairs has it.
+def signature(text: str) -> tuple[int, int]:
+    """Two sets of 64 bits: whether an odd number of the text's characters, and of its neighbouring pairs, has a hash value.
 
-    An edit takes away or adds at most four pairs, so it changes at most four bits.
+    An edit takes away or adds at most two characters and four pairs, so it changes at most two and four bits.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    hashes = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(58)
-    return int(np.packbits(np.bincount(hashes.astype(np.int64), minlength=64) & 1).view(np.int64)[0])
+    pairs = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]
+    counts = [np.bincount((c * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(58)).astype(np.int64), minlength=64) for c in (codes, pairs)]
+    return tuple(int(np.packbits(c & 1).view(np.int64)[0]) for c in counts)
 
 
 def _keys(max_edits: int):
@@ -148,9 +149,9 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
 
-    @F.pandas_udf("long")
-    def signatures(texts: pd.Series) -> pd.Series:
-        return pd.Series([signature(t) for t in texts], dtype="int64")
+    @F.pandas_udf("one long, two long")
+    def signatures(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([signature(t) for t in texts], columns=["one", "two"], dtype="int64")
 
     by_key = Window.partitionBy("key").orderBy("line")
     members = staged(
@@ -177,12 +178,18 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         return staged(pairs.distinct().join(a, "a").join(b, "b").filter(close("a_chars", "b_chars")).select("a", "b"), name)
 
     to_leader = verified(members.select(F.col("line").alias("a"), F.col("leader").alias("b")), "leader-links")
-    far = members.join(to_leader, (F.col("line") == F.col("a")) & (F.col("leader") == F.col("b")), "left_anti")
     signed = texts.select("line", "signature")
-    one = far.join(signed, "line").select("key", F.col("line").alias("a"), F.col("signature").alias("a_signature"))
-    other = members.join(signed, "line").select("key", F.col("line").alias("b"), F.col("signature").alias("b_signature"))
-    alike = F.bit_count(F.col("a_signature").bitwiseXOR(F.col("b_signature"))) <= 4 * max_edits
-    others = one.join(other, "key").filter((F.col("a") != F.col("b")) & alike)
+    marked = members.join(to_leader, (F.col("line") == F.col("a")) & (F.col("leader") == F.col("b")), "left")
+    bucket = staged(marked.join(signed, "line").select("key", "line", "signature", F.col("a").isNull().alias("far")), "signed-buckets")
+    one = bucket.filter("far").select("key", F.col("line").alias("a"), F.col("signature").alias("a_signature"))
+    other = bucket.select("key", F.col("line").alias("b"), F.col("signature").alias("b_signature"), "far")
+
+    def alike(part: str, bits: int) -> Column:
+        return F.bit_count(F.col("a_signature")[part].bitwiseXOR(F.col("b_signature")[part])) <= bits * max_edits
+
+    # Two lines that are both far from the leader meet once.
+    once = (F.col("a") < F.col("b")) | ~F.col("far") & (F.col("a") != F.col("b"))
+    others = one.join(other, "key").filter(once & alike("one", 2) & alike("two", 4))
     return to_leader.union(verified(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "other-links"))
 
 
