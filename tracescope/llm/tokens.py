@@ -20,7 +20,7 @@ import tiktoken
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 1
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 250_000
 # White space other than the space and the line feed.
 _RARE_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     　]")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
