@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus and ASCII digits (the INTEGER format).
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal number with an optional sign, fraction and exponent (the FLOAT format).
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # One or more ASCII digits (a logbook year).
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 # A double-quoted CSV field, doubled quotes allowed inside.  Possessive
 # quantifiers keep Java's matcher iterative on long quoted fields.
 QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -103,6 +103,16 @@ def year_value(c: Column | str) -> Column:
     return F.when(t.rlike(DIGITS_TEXT), t.try_cast("int"))
 
 
+def integer_less(a: Column | str, b: Column | str) -> Column:
+    """Whether one decimal integer text is less than another, whatever their lengths."""
+    texts = [_col(c) for c in (a, b)]
+    da, db = (F.regexp_replace(t, "^-?0*", "") for t in texts)
+    na, nb = (t.startswith("-") & (d != "") for t, d in zip(texts, (da, db)))
+    smaller = (F.length(da) < F.length(db)) | (F.length(da) == F.length(db)) & (da < db)
+    larger = (F.length(da) > F.length(db)) | (F.length(da) == F.length(db)) & (da > db)
+    return F.when(na != nb, na).when(na, larger).otherwise(smaller)
+
+
 def empty_as_null(c: Column | str) -> Column:
     c = _col(c)
     return F.when(c != "", c)

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from tracescope.catalog import TRACE_TABLES
 from tracescope.ingest.trace import load_counts, rejected_rows, shard_glob, typed_rows
-from tracescope.sources.tables import write_once
+from tracescope.sources.files import MAX_FILE_AGE
+from tracescope.sources.tables import exists, write_once
 
 _TEXT = T.StructType([T.StructField("value", T.StringType())])
 
@@ -48,13 +49,14 @@ class IncrementalTraceLoader:
 
         return write_batch
 
-    def run_available(self, files_per_batch: int = 1) -> None:
-        """Load every shard present now, then stop (one micro-batch per file by default)."""
+    def run_available(self, files_per_batch: int | None = None) -> None:
+        """Load every shard present now, however old, then stop; a limit splits a large delivery into batches."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         for table in self.tables:
             stream = (
                 self.spark.readStream.schema(_TEXT)
                 .option("pathGlobFilter", shard_glob(table))
-                .option("maxFilesPerTrigger", files_per_batch)
+                .options(lineSep="\n", maxFileAge=MAX_FILE_AGE, **limit)
                 .text(f"{self.watch_root}/{table}")
                 .select(
                     F.col("_metadata.file_path").alias("_uri"),
@@ -79,8 +81,7 @@ class IncrementalTraceLoader:
         schema = "table_name string, file_path string, n_loaded bigint"
         out = None
         for table in self.tables:
-            df = self.spark.read.schema(schema).parquet(self._path("loads", table)).select(
-                "table_name", "file_path", "n_loaded"
-            )
-            out = df if out is None else out.unionByName(df)
-        return out
+            if exists(self.spark, self._path("loads", table)):
+                df = self.spark.read.schema(schema).parquet(self._path("loads", table)).select("table_name", "file_path", "n_loaded")
+                out = df if out is None else out.unionByName(df)
+        return self.spark.createDataFrame([], schema) if out is None else out

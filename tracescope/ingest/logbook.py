@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracescope.catalog import LOGBOOK_COLUMNS, LOGBOOK_MARKER
 from tracescope.functions.text import (
-    INTEGER_TEXT, csv_field_count, empty_as_null, is_float_text, remove_whitespace, trim_whitespace,
+    DIGITS_TEXT, INTEGER_TEXT, csv_field_count, empty_as_null, is_float_text, remove_whitespace, trim_whitespace,
     year_value,
 )
 from tracescope.sources.files import number_lines, read_table, scan_lines_with_position
@@ -100,7 +100,8 @@ def ingest_logbook(spark: SparkSession, folder: str, out_root: str) -> DataFrame
 
 def logbook_bad_years(parsed: DataFrame) -> DataFrame:
     """Well-formed lines whose Year is not one or more digits after trimming."""
-    return parsed.filter(F.col("ok") & year_value("raw_year").isNull()).select(
+    is_year = F.coalesce(trim_whitespace("raw_year").rlike(DIGITS_TEXT), F.lit(False))
+    return parsed.filter(F.col("ok") & ~is_year).select(
         "file_path", "line_no", F.col("raw_year").alias("raw_year")
     )
 

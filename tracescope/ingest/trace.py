@@ -85,8 +85,9 @@ def ingest_table(spark: SparkSession, shard_root: str, table: str, out_root: str
 
 
 def load_counts(lines_with_uri: DataFrame, table: TraceTable) -> DataFrame:
-    """Valid lines per shard file: (table_name, file_path, n_loaded)."""
-    c = checked_lines(lines_with_uri.select(relative_path(F.col("_uri")).alias("file_path"), "line"), table)
-    return c.groupBy("file_path").agg(F.count(F.when(F.col("_valid"), F.lit(1))).alias("n_loaded")).select(
+    """Valid lines per shard file, 0 for one of blank lines only: (table_name, file_path, n_loaded)."""
+    checks = LineChecks(table, fields_of("line"))
+    loaded = F.count(F.when((clean_line("line") != "") & checks.valid, F.lit(1)))
+    return lines_with_uri.groupBy(relative_path(F.col("_uri")).alias("file_path")).agg(loaded.alias("n_loaded")).select(
         F.lit(table.name).alias("table_name"), "file_path", "n_loaded"
     )

@@ -144,7 +144,13 @@ def queue_delay_by_class(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
 
 
 def sampled_task_usage(usage: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    return usage.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Rows of a table read from files, each kept with probability ``fraction``.
+
+    The draw is a hash of the seed and the row's place in its file, so the same files and seed give the same sample
+    however the scan is split.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return usage.filter(draw < int(fraction * (1 << 30)))
 
 
 def approx_cpu_quantiles_query(spark: SparkSession, root: str) -> DataFrame:

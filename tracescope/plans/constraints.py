@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracescope.functions.text import INTEGER_TEXT
+from tracescope.functions.text import INTEGER_TEXT, integer_less
 from tracescope.operators.ordering import global_sequence
 from tracescope.plans.attributes import attributes_as_of, machine_attributes
 from tracescope.plans.machines import machine_events, machine_state
@@ -75,14 +75,13 @@ def eligible_machines(constraints: DataFrame, machines: DataFrame, attributes: D
     has = defs.filter(F.col("kind") == "neg_has").join(
         attrs.select("attribute_name", "idx"), "attribute_name"
     ).select("cid", "idx")
-    a_num = F.when(F.col("a").rlike(INTEGER_TEXT), F.col("a").try_cast("bigint"))
-    v_num = F.when(F.col("attribute_value").rlike(INTEGER_TEXT), F.col("attribute_value").try_cast("bigint"))
+    a, v = (F.when(F.col(c).rlike(INTEGER_TEXT), F.col(c)) for c in ("a", "attribute_value"))
     cmp = (
         defs.filter(F.col("kind") == "pos_cmp")
         .join(attrs.withColumnRenamed("attribute_value", "a"), "attribute_name")
         .filter(
-            ((F.col("comparison_operator") == 2) & (a_num < v_num))
-            | ((F.col("comparison_operator") == 3) & (a_num > v_num))
+            ((F.col("comparison_operator") == 2) & integer_less(a, v))
+            | ((F.col("comparison_operator") == 3) & integer_less(v, a))
         )
         .select("cid", "idx")
     )

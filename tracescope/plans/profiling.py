@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from tracescope.catalog import LOGBOOK_MARKER
 from tracescope.functions.text import field_at, remove_spaces, split_fields, strip_quotes
 from tracescope.operators.ordering import smallest_k as take_smallest
-from tracescope.plans.logbook import data_lines, field_by_name, logbook_lines, nationalities, years
+from tracescope.plans.logbook import column_position, data_lines, field_by_name, logbook_lines, nationalities, years
 from tracescope.sources.files import cache_reuse
 
 
 def project_column(lines: DataFrame, name: str = "Nationality") -> DataFrame:
-    """The named column of every data line, duplicates kept."""
-    return data_lines(lines).select(field_by_name(lines, name).alias(name.lower()))
+    """The named column of every data line, duplicates kept; reading it fails when the header lacks the name."""
+    unknown = F.raise_error(F.lit(f"the header has no column {name}"))
+    field = F.when(column_position(lines, name) >= 0, field_by_name(lines, name)).otherwise(unknown)
+    return data_lines(lines).select(field.alias(name.lower()))
 
 
 def filter_contains(lines: DataFrame, text: str = LOGBOOK_MARKER) -> DataFrame:

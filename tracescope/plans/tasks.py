@@ -194,36 +194,32 @@ def lifecycle_violations(events: DataFrame) -> DataFrame:
 def task_attempt_spans(events: DataFrame) -> DataFrame:
     """One row per placement of a task: machine, start, and how and when it ended.
 
-    Rows of a task are taken by time, placements before ends at equal
-    times.  A placement ends at the first end row (evict, fail, finish,
-    kill, lost) after it, unless another placement comes first; its end is
-    then unknown (NULL), as it is for a task still running at the end of
-    the trace.  The window is per task, whose rows are few.
+    Rows of a task are taken by time.  An end at the time of a new placement
+    closes the one that ran before, if any, else the new one.  A placement ends
+    at the next row when that is an end row (evict, fail, finish, kill, lost);
+    when another placement comes first its end is unknown (NULL), as it is for
+    a task still running at the end of the trace.  The window is per task,
+    whose rows are few.
     """
     ev = distinct_rows(events).filter(F.col("event_type").between(SCHEDULE, LOST))
-    w = Window.partitionBy(*TASK).orderBy("time", "event_type", "machine_id")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    is_end = F.col("event_type").between(EVICT, LOST)
-    marked = ev.select(
-        *TASK,
-        "time",
-        "event_type",
-        "machine_id",
-        F.min(F.when(F.col("event_type") == SCHEDULE, F.col("time"))).over(after).alias("_next_sched"),
-        F.first(F.when(is_end, F.struct("time", "event_type")), ignorenulls=True).over(after).alias("_end"),
-        F.row_number().over(Window.partitionBy(*TASK, F.col("event_type") == SCHEDULE).orderBy(
-            "time", "event_type", "machine_id")).alias("_n"),
+    placed = F.col("event_type") == SCHEDULE
+    earlier = Window.partitionBy(*TASK).orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    last_placed = F.max(F.when(placed, F.col("time"))).over(earlier)
+    last_end = F.max(F.when(~placed, F.col("time"))).over(earlier)
+    running = last_placed.isNotNull() & (last_end.isNull() | (last_end <= last_placed))
+    ordered = Window.partitionBy(*TASK).orderBy("time", "_turn", "event_type", "machine_id")
+    following = F.lead(F.struct("time", "event_type")).over(ordered)
+    spans = ev.select(*TASK, "time", "event_type", "machine_id", F.when(placed, 1).when(running, 0).otherwise(2).alias("_turn")).select(
+        "*", following.alias("_next"), F.sum(placed.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_n")
     )
-    ended = F.col("_end").isNotNull() & (
-        F.col("_next_sched").isNull() | (F.col("_end.time") <= F.col("_next_sched"))
-    )
-    return marked.filter(F.col("event_type") == SCHEDULE).select(
+    ended = F.col("_next.event_type") != SCHEDULE
+    return spans.filter(placed).select(
         *TASK,
         F.col("_n").cast("int").alias("attempt"),
         "machine_id",
         F.col("time").alias("start_time"),
-        F.when(ended, F.col("_end.time")).alias("end_time"),
-        F.when(ended, F.col("_end.event_type")).alias("end_event_type"),
+        F.when(ended, F.col("_next.time")).alias("end_time"),
+        F.when(ended, F.col("_next.event_type")).alias("end_event_type"),
     )
 
 
@@ -437,24 +433,20 @@ FROM d LEFT JOIN c USING (job_id, task_index) GROUP BY ALL
 
 TASK_ATTEMPT_SPANS_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM task_events WHERE event_type BETWEEN 1 AND 6),
-s AS (
-  SELECT job_id, task_index, machine_id, time,
-    CAST(row_number() OVER (PARTITION BY job_id, task_index ORDER BY time, event_type, machine_id) AS INT) AS attempt
-  FROM ev WHERE event_type = 1),
-nxt AS (
-  SELECT s.*,
-    (SELECT min(e.time) FROM ev e WHERE e.job_id = s.job_id AND e.task_index = s.task_index AND e.event_type = 1
-       AND (e.time > s.time OR (e.time = s.time AND coalesce(e.machine_id, -1) > coalesce(s.machine_id, -1)))) AS next_sched
-  FROM s),
-ends AS (
-  SELECT n.*,
-    (SELECT (e.time, e.event_type) FROM ev e WHERE e.job_id = n.job_id AND e.task_index = n.task_index
-       AND e.event_type BETWEEN 2 AND 6 AND e.time >= n.time ORDER BY e.time, e.event_type LIMIT 1) AS en
-  FROM nxt n)
-SELECT job_id, task_index, attempt, machine_id, time AS start_time,
-  CASE WHEN en IS NOT NULL AND (next_sched IS NULL OR en[1] <= next_sched) THEN en[1] END AS end_time,
-  CASE WHEN en IS NOT NULL AND (next_sched IS NULL OR en[1] <= next_sched) THEN en[2] END AS end_event_type
-FROM ends
+r AS (
+  SELECT *,
+    (SELECT max(p.time) FROM ev p WHERE p.job_id = e.job_id AND p.task_index = e.task_index AND p.event_type = 1 AND p.time < e.time) AS placed,
+    (SELECT max(p.time) FROM ev p WHERE p.job_id = e.job_id AND p.task_index = e.task_index AND p.event_type > 1 AND p.time < e.time) AS ended
+  FROM ev e),
+t AS (
+  SELECT *, CASE WHEN event_type = 1 THEN 1 WHEN placed IS NOT NULL AND (ended IS NULL OR ended <= placed) THEN 0 ELSE 2 END AS turn FROM r),
+n AS (
+  SELECT *, lead(time) OVER w AS next_time, lead(event_type) OVER w AS next_type,
+    row_number() OVER (PARTITION BY job_id, task_index, event_type = 1 ORDER BY time, machine_id NULLS FIRST) AS attempt
+  FROM t WINDOW w AS (PARTITION BY job_id, task_index ORDER BY time, turn, event_type, machine_id NULLS FIRST))
+SELECT job_id, task_index, CAST(attempt AS INT) AS attempt, machine_id, time AS start_time,
+  CASE WHEN next_type > 1 THEN next_time END AS end_time, CASE WHEN next_type > 1 THEN next_type END AS end_event_type
+FROM n WHERE event_type = 1
 """
 
 EVICTION_RECOVERY_SQL = f"""

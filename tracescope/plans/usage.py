@@ -182,9 +182,11 @@ def machine_hourly_capacity(machines: DataFrame) -> DataFrame:
             F.greatest(
                 F.lit(0),
                 F.ceil((F.col("time") - F.lit(TRACE_START)) / F.lit(float(US_PER_HOUR))),
-            ).cast("int"),
+            ),
         )
+        # Changes after the trace have hours beyond an int.
         .filter(F.col("hour") < TRACE_HOURS)
+        .withColumn("hour", F.col("hour").try_cast("int"))
         .groupBy("machine_id", "hour")
         .agg(latest("time", "cpus").alias("_cap"))
     )

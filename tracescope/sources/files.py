@@ -6,6 +6,8 @@ filters into the scan.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +21,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# File streams skip files older than a week unless told otherwise; a shard that arrives late keeps its old date.
+MAX_FILE_AGE = "36500d"
+
+
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text file(s) at ``path``, blank lines included."""
     return spark.read.text(path).toDF("line")
@@ -31,13 +37,20 @@ def scan_csv_named(spark: SparkSession, path: str, names: list[str]) -> DataFram
 
 
 def scan_csv_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV read as strings, columns named from each file's header line."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
+    """CSV read as strings, columns named from each file's header line.
+
+    Files whose headers differ are read on their own and joined by column name; a column that a file lacks is NULL.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
     )
+    starts = text.filter("block = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = starts.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    reader = spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+    if len(groups) < 2:
+        return reader.csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.csv(g["files"]) for g in groups])
 
 
 def relative_path(uri: F.Column, depth: int = 2) -> F.Column:
@@ -52,7 +65,7 @@ def scan_lines_with_position(
 ) -> DataFrame:
     """Every line of the text files under ``root`` with its file URI, split start
     and a partition-local sequence number (inputs of :func:`number_lines`)."""
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     return reader.text(root).select(*position_columns(), F.col("value").alias("line"))

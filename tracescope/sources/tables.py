@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -23,6 +23,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_once(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it.
 
@@ -70,6 +75,17 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(v))
 
+    def before_batch(self, batch_id: int, schema: str) -> DataFrame:
+        """The state that micro-batch ``batch_id`` builds on: empty for the first, else the version of the batch before.
+
+        Raises when that version is missing, since going on without it would lose the table.
+        """
+        if batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        if not is_committed(self.spark, self.version_path(batch_id)):
+            raise FileNotFoundError(f"version {batch_id} of {self.path}, which batch {batch_id} builds on, is missing")
+        return self.read(batch_id)
+
     def write_version(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as the given version once (see :func:`write_once`).
 

@@ -24,6 +24,7 @@ def scan_trace_table(spark: SparkSession, shard_root: str, table: str, with_posi
         spark.read.schema(spec.string_schema)
         .option("pathGlobFilter", shard_glob(table))
         .option("nullValue", "\u0000")
+        .option("quote", "")  # trace lines have no quoting
         .csv(f"{shard_root.rstrip('/')}/{table}")
     )
     typed = [

@@ -17,19 +17,19 @@ from tracescope.catalog import JOB_EVENTS, MACHINE_ADD, MACHINE_EVENTS, MACHINE_
 from tracescope.operators.rows import latest
 from tracescope.plans.machines import MACHINE_LATEST_STATE_SQL
 from tracescope.session import scratch_path
+from tracescope.sources.files import MAX_FILE_AGE
 from tracescope.sources.tables import VersionedTable, write_once
 
 MINUTE_US = 60_000_000
 WINDOW_US = 300_000_000
 
 
-def table_stream(spark: SparkSession, folder: str, schema, file_glob: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, schema, file_glob: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of all Parquet files under ``folder``, however old; a batch takes all new files unless a limit is given."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -112,11 +112,7 @@ def job_state(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest_in_batch = batch.groupBy("job_id").agg(latest("time", "event_type").alias("_b"))
-        prev = (
-            table.read(batch_id)
-            if batch_id in table.versions()
-            else spark.createDataFrame([], schema)
-        )
+        prev = table.before_batch(batch_id, schema)
         merged = prev.select("job_id", F.struct(F.col("last_time").alias("time"),
                                                 F.col("last_event_type").alias("event_type")).alias("_s")).join(
             latest_in_batch, "job_id", "full_outer"
@@ -164,7 +160,7 @@ def machine_state(
             latest("time", "cpus", where=add_or_update & F.col("cpus").isNotNull()).alias("_c"),
             latest("time", "memory", where=add_or_update & F.col("memory").isNotNull()).alias("_m"),
         )
-        prev = table.read(batch_id) if batch_id in table.versions() else spark.createDataFrame([], _MACHINE_STATE)
+        prev = table.before_batch(batch_id, _MACHINE_STATE)
         merged = prev.alias("s").join(reduced.alias("b"), "machine_id", "full_outer").select(
             "machine_id",
             *[F.greatest(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c) for c in ("_last", "_p", "_c", "_m")],
@@ -187,7 +183,8 @@ def machine_state(
 def _stream_entry(job, table: str, name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         base = scratch_path(spark, name)
-        return job(spark, root, f"{base}/out", f"{base}/_checkpoint", file_glob=f"{table}.parquet")
+        # A pattern, since a stream's path may otherwise only be a folder: the table can be one file or a folder of parts.
+        return job(spark, f"{root}/{table}.parque[t]", f"{base}/out", f"{base}/_checkpoint")
 
     run.__name__ = f"{name}_query"
     return run
