@@ -263,7 +263,10 @@ def training_layouts(texts: list[str], count: int = 600, seed: int = 0) -> tuple
 
 def trained_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
     """A labeller trained on layouts filled with the blocks of at most TRAINING_PAGES pages, chosen by a hash."""
-    sample = pages.filter(F.length(html_col) > 0).select(html_col).orderBy(F.xxhash64(html_col)).limit(TRAINING_PAGES).collect()
+    hashed = pages.filter(F.length(html_col) > 0).select(F.xxhash64(html_col).alias("hash"), F.col(html_col).alias("html"))
+    # Only hashes are ranked, so no task sends pages that aren't among the chosen.
+    lowest = [r["hash"] for r in hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).collect()]
+    sample = hashed.filter(F.col("hash") <= max(lowest, default=0)).groupBy("hash").agg(F.min("html")).orderBy("hash").select("min(html)").collect()
     model = BlockLabeller()
     model.train(*training_layouts([text for row in sample for _, text, _ in blocks(row[0])]))
     return model

@@ -32,7 +32,7 @@ from tracescope.operators.components import connected_components
 
 MAX_EDITS = 2
 MIN_CHARS = 20  # shorter lines, such as headings and brackets, are never repeats
-_SEEN_LINES = 1_000_000
+_SEEN_LINES = 250_000
 _ROWS = 200_000  # of one Arrow batch
 
 
