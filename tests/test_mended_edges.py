@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracescope.catalog import MACHINE_EVENTS, TASK_EVENTS
 from tracescope.functions.text import INTEGER_TEXT, integer_less
 from tracescope.ingest.incremental import IncrementalTraceLoader
+from tracescope.ingest.logbook import observations, parse_logbook_lines
 from tracescope.plans import approx, profiling, tasks, usage
 from tracescope.sources.files import scan_csv_header
 from tracescope.sources.tables import VersionedTable
@@ -110,3 +111,21 @@ def test_sample_does_not_depend_on_the_split(spark, data_dir):
         assert sample("128m") == sample("64k")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_quotes_inside_a_logbook_field_never_shift_columns(spark):
+    # Lines made up for this test.
+    rest = "British,1790,1,2,3.5,4.5,N,6,calm"
+    lines = [f'1,Ship "A, B" x,{rest}', f'2,"Ship A, B",{rest}', f'3,Ship "A" x,{rest}', f'4,"Ship ""A"", B",{rest}', f"5,Ship,{rest},more", "6,Ship"]
+    parsed = parse_logbook_lines(spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_path string, line_no long, line string"))
+    loaded = {r.rec_id: r for r in observations(parsed).collect()}
+    assert sorted(loaded) == [2, 3, 4]
+    assert all((r.nationality, r.year, r.remarks) == ("British", 1790, "calm") for r in loaded.values())
+    assert loaded[4].ship_name == 'Ship "A", B'
+
+
+def test_repeated_windows_leave_one_gap(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/task_usage.parquet").limit(1)
+    windows = [(0, 10), (0, 10), (20, 30), (20, 30), (30, 40)]
+    made = rows.crossJoin(spark.createDataFrame(windows, "s long, e long")).withColumns({"start_time": F.col("s"), "end_time": F.col("e")}).drop("s", "e")
+    assert [(r.gap_start, r.gap_end) for r in usage.usage_window_gaps(made).collect()] == [(10, 20)]

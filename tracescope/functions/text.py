@@ -120,6 +120,7 @@ def empty_as_null(c: Column | str) -> Column:
 
 def csv_field_count(c: Column | str) -> Column:
     """Number of fields of a CSV line under quoting rules: commas inside
-    double quotes do not split, and a doubled quote is a quote."""
-    unquoted = F.regexp_replace(_col(c), QUOTED_FIELD, "")
+    double quotes do not split, and a doubled quote is a quote.  Quotes count
+    only where they begin a field."""
+    unquoted = F.regexp_replace(_col(c), f"(^|,){QUOTED_FIELD}", "$1")
     return F.size(F.split(unquoted, ",", -1))

@@ -24,9 +24,10 @@ from tracescope.functions.text import (
 from tracescope.sources.files import number_lines, read_table, scan_lines_with_position
 
 LOGBOOK_FILES = "*.csv"
-WIDTH = len(LOGBOOK_COLUMNS)
 TYPED_NAMES = [name for _, name, _ in LOGBOOK_COLUMNS]
-_RAW_SCHEMA = ", ".join(f"`{name}` string" for _, name, _ in LOGBOOK_COLUMNS)
+_MISFIT = "_corrupt_record"  # from_csv puts a line of another width here
+_RAW_SCHEMA = ", ".join(f"`{name}` string" for name in [*TYPED_NAMES, _MISFIT])
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _MISFIT}
 
 
 def _typed(kind: str, raw: F.Column) -> F.Column:
@@ -42,9 +43,8 @@ def _typed(kind: str, raw: F.Column) -> F.Column:
     return empty_as_null(raw)
 
 
-def _is_header(line: F.Column) -> F.Column:
-    first = F.from_csv(line, _RAW_SCHEMA, {"escape": '"'})["rec_id"]
-    return F.coalesce(first == LOGBOOK_MARKER, F.lit(False))
+def _is_header(fields: F.Column) -> F.Column:
+    return F.coalesce(fields["rec_id"] == LOGBOOK_MARKER, F.lit(False))
 
 
 def parse_logbook_lines(lines: DataFrame) -> DataFrame:
@@ -58,15 +58,15 @@ def parse_logbook_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         csv_field_count("line").alias("n_fields"),
-        F.from_csv("line", _RAW_SCHEMA, {"escape": '"'}).alias("_r"),
+        F.from_csv("line", _RAW_SCHEMA, _CSV_OPTIONS).alias("_r"),
     )
-    data = parsed.filter(~F.coalesce(F.col("_r.rec_id") == LOGBOOK_MARKER, F.lit(False)))
+    data = parsed.filter(~_is_header(F.col("_r")))
     return data.select(
         "file_path",
         "line_no",
         "line",
         "n_fields",
-        (F.col("n_fields") == WIDTH).alias("ok"),
+        F.col("_r")[_MISFIT].isNull().alias("ok"),
         *[F.coalesce(F.col(f"_r.{name}"), F.lit("")).alias(f"raw_{name}") for name in TYPED_NAMES],
     )
 
@@ -92,7 +92,8 @@ def ingest_logbook(spark: SparkSession, folder: str, out_root: str) -> DataFrame
     )
     observations(parse_logbook_lines(unnumbered)).write.mode("errorifexists").parquet(out)
     # Only malformed lines are numbered (blank lines still count as lines).
-    malformed = (F.col("line") != "") & (csv_field_count("line") != WIDTH) & ~_is_header(F.col("line"))
+    fields = F.from_csv("line", _RAW_SCHEMA, _CSV_OPTIONS)
+    malformed = (F.col("line") != "") & fields[_MISFIT].isNotNull() & ~_is_header(fields)
     rejects = parse_logbook_lines(number_lines(lines, keep=malformed))
     quarantine(rejects).write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/_quarantine")
     return spark.read.parquet(out)

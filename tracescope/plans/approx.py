@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracescope.operators.ordering import global_sequence
+from tracescope.operators.staging import staged
 from tracescope.plans.jobs import task_events
 from tracescope.plans.tasks import task_scheduling_delay
 from tracescope.plans.usage import task_usage
@@ -113,10 +114,11 @@ def heavy_hitter_jobs(usage: DataFrame, share: float = HEAVY_SHARE, k: int = HEA
     plus its row count (the NULL-keyed row).  Summed summaries underestimate
     each job by at most N / (k + 1); reporting estimates of at least
     0.75 * share * N therefore keeps every job at ``share`` and drops every
-    job under half of it while k >= 4 / share.
+    job under half of it while k >= 4 / share.  The merged summary is written
+    out, since both the counts and their total read it.
     """
     parts = usage.select("job_id").mapInPandas(_summaries(k), "job_id bigint, n bigint")
-    merged = parts.groupBy("job_id").agg(F.sum("n").alias("n"))
+    merged = staged(parts.groupBy("job_id").agg(F.sum("n").alias("n")), "job-counters")
     total = merged.filter(F.col("job_id").isNull()).select(F.col("n").alias("total"))
     return merged.filter(F.col("job_id").isNotNull()).filter(
         F.col("n") >= F.lit(0.75 * share) * total.scalar()

@@ -8,12 +8,14 @@ are both integers and a < v, resp. a > v.
 
 Counting, for every constrained task, the live machines that satisfy all
 of its constraints would naively pair every task with every machine.
-Instead each live machine gets a dense index, each distinct constraint is
-turned into a bitmap of the machines it admits (or rejects), tasks are
+Instead each live machine gets a dense index, each distinct attribute value
+has a bitmap of the machines that carry it, each distinct constraint joins
+these bitmaps to one of the machines it admits (or rejects), tasks are
 grouped by their set of constraints, and each set's admitted machines are
 one ``bitmap_and_agg`` of its admitting bitmaps minus one
 ``bitmap_or_agg`` of its rejecting bitmaps.  Rows produced are bounded by
-(distinct constraints x machines matching them), never by tasks x machines.
+(distinct constraints x distinct values of their attribute), whatever the
+number of machines and tasks.
 """
 
 from __future__ import annotations
@@ -37,9 +39,9 @@ def _cid(name: Column, op: Column, value: Column) -> Column:
     )
 
 
-def _bitmaps(members: DataFrame, key: str) -> DataFrame:
-    """(key, bucket, bitmap) from (key, idx) rows."""
-    return members.groupBy(key, F.bitmap_bucket_number("idx").alias("bucket")).agg(
+def _bitmaps(members: DataFrame, *keys: str) -> DataFrame:
+    """(keys, bucket, bitmap) from (keys, idx) rows."""
+    return members.groupBy(*keys, F.bitmap_bucket_number("idx").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("idx")).alias("bitmap")
     )
 
@@ -68,25 +70,29 @@ def eligible_machines(constraints: DataFrame, machines: DataFrame, attributes: D
     )
     defs = cons.select("cid", "kind", "attribute_name", "comparison_operator", "attribute_value").distinct()
 
-    # Machines each distinct constraint refers to.
+    # Machines of each distinct value, then of each distinct constraint.
+    values = _bitmaps(attrs, "attribute_name", "attribute_value")
+    matched = ["cid", "bucket", "bitmap"]
     eq = defs.filter(F.col("kind").isin("pos_eq", "neg_eq")).join(
-        attrs, ["attribute_name", "attribute_value"]
-    ).select("cid", "idx")
+        values, ["attribute_name", "attribute_value"]
+    ).select(*matched)
     has = defs.filter(F.col("kind") == "neg_has").join(
-        attrs.select("attribute_name", "idx"), "attribute_name"
-    ).select("cid", "idx")
+        values.drop("attribute_value"), "attribute_name"
+    ).select(*matched)
     a, v = (F.when(F.col(c).rlike(INTEGER_TEXT), F.col(c)) for c in ("a", "attribute_value"))
     cmp = (
         defs.filter(F.col("kind") == "pos_cmp")
-        .join(attrs.withColumnRenamed("attribute_value", "a"), "attribute_name")
+        .join(values.withColumnRenamed("attribute_value", "a"), "attribute_name")
         .filter(
             ((F.col("comparison_operator") == 2) & integer_less(a, v))
             | ((F.col("comparison_operator") == 3) & integer_less(v, a))
         )
-        .select("cid", "idx")
+        .select(*matched)
     )
-    universe = indexed.select(F.lit(UNIVERSE).alias("cid"), "idx")
-    bitmaps = _bitmaps(eq.unionByName(has).unionByName(cmp).unionByName(universe), "cid")
+    universe = _bitmaps(indexed.select(F.lit(UNIVERSE).alias("cid"), "idx"), "cid")
+    bitmaps = eq.unionByName(has).unionByName(cmp).groupBy("cid", "bucket").agg(
+        F.bitmap_or_agg("bitmap").alias("bitmap")
+    ).unionByName(universe)
 
     # Tasks grouped by their set of constraints; each set is solved once.
     per_task = cons.groupBy(*TASK).agg(

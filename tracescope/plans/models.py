@@ -4,7 +4,8 @@
 * task failure: logistic regression on what is known at submission;
 * task CPU: gradient-boosted trees from requests, priority and class.
 
-Models are fitted on tasks of even job_id and saved to the given folder, so
+The features, one row per machine or task, are written out once and every
+fitting step reads them.  Models are fitted on tasks of even job_id and saved to the given folder, so
 new tasks can be scored later with ``PipelineModel.load``.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tracescope.catalog import END_EVENTS, FAIL, SUBMIT
 from tracescope.operators.rows import distinct_rows, earliest, latest
+from tracescope.operators.staging import staged
 from tracescope.plans.jobs import task_events
 from tracescope.plans.machines import machine_events
 from tracescope.plans.tasks import TASK, task_constraints
@@ -45,7 +47,7 @@ def machine_profiles(usage: DataFrame, machines: DataFrame) -> DataFrame:
 def machine_usage_clusters(
     usage: DataFrame, machines: DataFrame, k: int = N_CLUSTERS, model_path: str | None = None
 ) -> DataFrame:
-    prof = machine_profiles(usage, machines)
+    prof = staged(machine_profiles(usage, machines), "machine-profiles")
     feats = ["mean_cpu_rate", "mean_memory", "mean_cpi"]
     imputed = [f"_{c}" for c in feats]
     pipe = Pipeline(stages=[
@@ -103,6 +105,7 @@ def task_failure_model(events: DataFrame, constraints: DataFrame, model_path: st
         StandardScaler(inputCol="_raw", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=50, regParam=0.01),
     ])
+    data = staged(data, "failure-features")
     train = data.filter(F.col("job_id") % 2 == 0)
     model = pipe.fit(train)
     if model_path:
@@ -125,7 +128,7 @@ def task_cpu_model(events: DataFrame, usage: DataFrame, model_path: str | None =
     feats = ev.filter(F.col("cpu_request").isNotNull()).groupBy(*TASK).agg(
         earliest("time", "cpu_request", "memory_request", "priority", "scheduling_class").alias("_f")
     ).select(*TASK, *[F.col(f"_f.{c}").cast("double").alias(c) for c in _CPU_FEATURES])
-    data = target.join(feats, TASK)
+    data = staged(target.join(feats, TASK), "cpu-features")
     imputed = [f"_{c}" for c in _CPU_FEATURES]
     pipe = Pipeline(stages=[
         Imputer(inputCols=_CPU_FEATURES, outputCols=imputed, strategy="mean"),

@@ -77,24 +77,26 @@ def write_job_usage_report(jobs: DataFrame, tasks: DataFrame, usage: DataFrame,
 def orphan_references(jobs: DataFrame, tasks: DataFrame, usage: DataFrame, machines: DataFrame) -> DataFrame:
     """Rows (repeats included) naming a job, task or machine no other table knows.
 
-    Each check is a left-anti join against the distinct keys of the other
-    table, followed by a count.
+    Rows are counted per combination of keys first, so only these counts meet
+    the distinct keys of the other table in a left-anti join.
     """
     job_ids = jobs.select("job_id").distinct()
     task_keys = tasks.select("job_id", "task_index").distinct()
     machine_ids = machines.select("machine_id").distinct()
 
-    def n(df: DataFrame, label: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(label).alias("check"), "n_rows")
+    task_counts = tasks.groupBy("job_id", "machine_id").agg(F.count(F.lit(1)).alias("n"))
+    usage_counts = usage.groupBy("job_id", "task_index", "machine_id").agg(F.count(F.lit(1)).alias("n"))
 
+    def n(counts: DataFrame, known: DataFrame, label: str) -> DataFrame:
+        unknown = counts.join(known, known.columns, "left_anti")
+        return unknown.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows")).select(F.lit(label).alias("check"), "n_rows")
+
+    placed = task_counts.filter(F.col("machine_id").isNotNull())
     return (
-        n(tasks.select("job_id").join(job_ids, "job_id", "left_anti"), "task_event_unknown_job")
-        .unionByName(n(usage.select("job_id", "task_index").join(task_keys, ["job_id", "task_index"], "left_anti"),
-                       "usage_unknown_task"))
-        .unionByName(n(usage.select("machine_id").join(machine_ids, "machine_id", "left_anti"),
-                       "usage_unknown_machine"))
-        .unionByName(n(tasks.select("machine_id").filter(F.col("machine_id").isNotNull())
-                       .join(machine_ids, "machine_id", "left_anti"), "task_event_unknown_machine"))
+        n(task_counts, job_ids, "task_event_unknown_job")
+        .unionByName(n(usage_counts, task_keys, "usage_unknown_task"))
+        .unionByName(n(usage_counts, machine_ids, "usage_unknown_machine"))
+        .unionByName(n(placed, machine_ids, "task_event_unknown_machine"))
     )
 
 
@@ -126,9 +128,8 @@ def out_of_range_times(tables: dict[str, DataFrame]) -> DataFrame:
                 count_where((v != BEFORE_TRACE) & (v != AFTER_TRACE) & ~in_trace(v)).alias(f"{c}__outside"),
                 count_where(v.isNull()).alias(f"{c}__null"),
             ]
-        one = tables[name].agg(*aggs)
-        for c in cols:
-            row = one.select(
+        per_column = F.array(*[
+            F.struct(
                 F.lit(name).alias("table_name"),
                 F.lit(c).alias("column_name"),
                 "n_rows",
@@ -137,7 +138,10 @@ def out_of_range_times(tables: dict[str, DataFrame]) -> DataFrame:
                 F.col(f"{c}__outside").alias("n_outside"),
                 F.col(f"{c}__null").alias("n_null"),
             )
-            out = row if out is None else out.unionByName(row)
+            for c in cols
+        ])
+        rows = tables[name].agg(*aggs).select(F.inline(per_column))
+        out = rows if out is None else out.unionByName(rows)
     return out
 
 

@@ -280,7 +280,9 @@ def usage_window_gaps(usage: DataFrame, bucket_us: int = US_PER_HOUR, deduplicat
     u = usage_rows(usage, deduplicated).select(*TASK, "start_time", "end_time").withColumn(
         "_b", F.floor(F.col("start_time") / F.lit(bucket_us))
     )
-    per_bucket = u.groupBy(*TASK, "_b").agg(F.max("end_time").alias("_bmax"))
+    # Repeated rows don't change a maximum, so this side needs no de-duplication.
+    bucket = F.floor(F.col("start_time") / F.lit(bucket_us)).alias("_b")
+    per_bucket = usage.groupBy(*TASK, bucket).agg(F.max("end_time").alias("_bmax"))
     earlier = Window.partitionBy(*TASK).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*TASK, "_b", F.max("_bmax").over(earlier).alias("_carry"))
     w = Window.partitionBy(*TASK, "_b").orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)
