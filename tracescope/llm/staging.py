@@ -1,23 +1,13 @@
-"""Tables that several steps of one operator read."""
+"""Where the corpus operators read documents from and keep tables that several steps read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracescope.session import scratch_path
+from tracescope.operators.staging import staged
+
+__all__ = ["documents", "staged"]
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared folder and read back.
-
-    Later steps then read narrow columns instead of repeating the scan of all
-    texts, values that depend on the row order (row numbers) stay fixed, and a
-    lost executor loses nothing that was already written.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
