@@ -129,3 +129,15 @@ def test_repeated_windows_leave_one_gap(spark, data_dir):
     windows = [(0, 10), (0, 10), (20, 30), (20, 30), (30, 40)]
     made = rows.crossJoin(spark.createDataFrame(windows, "s long, e long")).withColumns({"start_time": F.col("s"), "end_time": F.col("e")}).drop("s", "e")
     assert [(r.gap_start, r.gap_end) for r in usage.usage_window_gaps(made).collect()] == [(10, 20)]
+
+
+def test_usage_stream_drops_repeats_of_earlier_batches(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/odd/task_usage.parquet")
+    folder, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    for delivery in (rows.filter("pmod(hash(job_id, start_time), 3) > 0"), rows, rows.limit(5)):
+        delivery.write.mode("append").parquet(folder)
+        report = trace_streams.usage_windows(spark, folder, out, checkpoint)
+    once = trace_streams.stream_usage_windows_query(spark, f"{data_dir}/odd")
+    columns = ["window_start", "n_rows", "n_machines"]
+    assert sorted(report.select(columns).collect(), key=str) == sorted(once.select(columns).collect(), key=str)
+    assert report.agg(F.sum("n_rows")).first()[0] == rows.filter("start_time IS NOT NULL").distinct().count()

@@ -28,7 +28,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, *partitions: str) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it.
 
     Spark's commit protocol moves files into place only when the whole job
@@ -37,7 +37,7 @@ def write_once(df: DataFrame, path: str) -> None:
     batch therefore neither repeats its rows nor deletes anything.
     """
     if not is_committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+        df.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 class VersionedTable:

@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracescope.catalog import JOB_EVENTS, MACHINE_ADD, MACHINE_EVENTS, MACHINE_UPDATE, TASK_EVENTS, TASK_USAGE
 from tracescope.operators.rows import latest
 from tracescope.plans.machines import MACHINE_LATEST_STATE_SQL
 from tracescope.session import scratch_path
 from tracescope.sources.files import MAX_FILE_AGE
-from tracescope.sources.tables import VersionedTable, write_once
+from tracescope.sources.tables import VersionedTable, exists, write_once
 
 MINUTE_US = 60_000_000
 WINDOW_US = 300_000_000
+DAY_US = 86_400_000_000
 
 
 def table_stream(spark: SparkSession, folder: str, schema, file_glob: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,17 +67,27 @@ def usage_windows(
 ) -> DataFrame:
     """Five-minute cluster load from task usage, repeated rows dropped across batches.
 
-    The stream drops repeats with ``dropDuplicates`` (its state keeps every
-    distinct row seen, since late rows never expire).  Each batch of new
-    rows adds its per-window partial sums and its distinct (window, machine)
-    pairs; the report sums partials and counts machine pairs per window.
+    Late rows never expire, so the distinct rows seen are stored by day beside
+    the result instead of in the executors' state, and a batch is compared with
+    the days that it touches.  Each batch of new rows adds its per-window partial
+    sums and its distinct (window, machine) pairs; the report sums partials and
+    counts machine pairs per window.
     """
-    usage = table_stream(spark, folder, TASK_USAGE.schema, file_glob).dropDuplicates()
+    usage = table_stream(spark, folder, TASK_USAGE.schema, file_glob)
     root = out_path.rstrip("/")
+    by_day = T.StructType([*TASK_USAGE.schema.fields, T.StructField("day", T.LongType())])
+    stored = T.StructType([*by_day.fields, T.StructField("batch", T.LongType())])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        w = batch.withColumn("window_start", F.floor(F.col("start_time") / F.lit(WINDOW_US)) * F.lit(WINDOW_US))
-        part = f"batch={batch_id:09d}"
+        session, part = batch.sparkSession, f"batch={batch_id:09d}"
+        day = F.coalesce(F.floor(F.col("start_time") / F.lit(DAY_US)), F.lit(-1))
+        rows = batch.withColumn("day", day.cast("bigint")).distinct()
+        if exists(session, f"{root}/rows"):
+            seen = session.read.schema(stored).parquet(f"{root}/rows").filter(F.col("batch") < batch_id)
+            rows = rows.subtract(seen.join(rows.select("day").distinct(), "day", "left_semi").select(rows.columns))
+        write_once(rows, f"{root}/rows/{part}", "day")
+        new = session.read.schema(by_day).parquet(f"{root}/rows/{part}")
+        w = new.withColumn("window_start", F.floor(F.col("start_time") / F.lit(WINDOW_US)) * F.lit(WINDOW_US))
         sums = w.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("cpu_rate").alias("total_cpu"))
         write_once(sums, f"{root}/partials/{part}")
         write_once(w.select("window_start", "machine_id").distinct(), f"{root}/machines/{part}")
