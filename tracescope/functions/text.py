@@ -81,11 +81,6 @@ def parse_float(c: Column | str) -> Column:
     return F.when(is_float_text(c), c.try_cast("double"))
 
 
-def is_bool01_text(c: Column | str) -> Column:
-    c = _col(c)
-    return c.isin("0", "1")
-
-
 def parse_bool01(c: Column | str) -> Column:
     """'1' -> true, '0' -> false, anything else NULL."""
     c = _col(c)

@@ -1,10 +1,12 @@
 """Catalog-driven checks and typing of raw trace lines.
 
 A trace line is comma-separated with no quoting; an empty field is a
-missing value.  For one table the expressions below give, per line, the
-field array, whether the width is right, which mandatory fields are empty,
-whether every non-empty field fits its declared format, and the typed
-values.  They are plain Spark expressions, generated from the catalog.
+missing value.  One regular expression per table, made from the catalog,
+tells whether a whole line has the right width, its mandatory fields and
+only well-formed values; only lines with long digit runs or exponents are
+also checked for numbers out of range.  The values of a valid line then
+need no further checks.  This keeps the generated code small enough for the
+JVM to compile it.
 """
 
 from __future__ import annotations
@@ -14,10 +16,28 @@ from pyspark.sql import functions as F
 
 from tracescope.catalog import BOOLEAN, FLOAT, INTEGER, TEXT, TraceTable
 from tracescope.functions.text import (
-    drop_trailing_cr, field_at, is_bool01_text, is_float_text, is_integer_text, parse_bool01,
-    parse_float, parse_integer, split_fields,
+    drop_trailing_cr, empty_as_null, field_at, parse_bool01, parse_float, parse_integer, split_fields,
 )
 
+# A non-empty value of each format.  Possessive quantifiers keep the matcher from trying other ways to split a field.
+VALUE_TEXT = {
+    INTEGER: r"-?[0-9]++",
+    FLOAT: r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
+    BOOLEAN: "[01]",
+    TEXT: "[^,]++",
+}
+# Only such lines can hold a number that doesn't fit 64 bits.
+MAY_OVERFLOW = "[0-9]{19}|[eE]"
+
+
+def line_pattern(table: TraceTable, formats: bool = True, mandatory: bool = True) -> str:
+    """Matches lines of the table's width whose values fit their formats and whose mandatory fields aren't empty."""
+    parts = []
+    for field in table.fields:
+        value = VALUE_TEXT[field.fmt if formats else TEXT]
+        parts.append(value if mandatory and field.mandatory else f"(?:{value})?+")
+    return "^" + ",".join(parts) + r"\z"
+
 
 def clean_line(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
@@ -28,19 +48,6 @@ def fields_of(line: Column | str) -> Column:
     return split_fields(clean_line(line))
 
 
-def format_ok(fmt: str, value: Column) -> Column:
-    """True when a non-empty value fits the format (empty always fits)."""
-    if fmt == INTEGER:
-        ok = is_integer_text(value)
-    elif fmt == FLOAT:
-        ok = is_float_text(value)
-    elif fmt == BOOLEAN:
-        ok = is_bool01_text(value)
-    else:
-        ok = F.lit(True)
-    return (value == "") | ok
-
-
 def typed_value(fmt: str, value: Column) -> Column:
     empty = value == ""
     if fmt == INTEGER:
@@ -55,52 +62,57 @@ def typed_value(fmt: str, value: Column) -> Column:
 
 
 class LineChecks:
-    """Expressions over a ``fields`` array column for one trace table."""
+    """Expressions over a line's clean ``text`` and its ``fields`` array for one trace table."""
 
-    def __init__(self, table: TraceTable, fields: Column):
+    def __init__(self, table: TraceTable, text: Column, fields: Column):
         self.table = table
+        self.text = text
         self.fields = fields
-        self.values = [field_at(fields, i) for i in range(table.width)]
+
+    def _value(self, name: str) -> Column:
+        return field_at(self.fields, self.table.column_names.index(name))
 
     @property
     def width_ok(self) -> Column:
         return F.size(self.fields) == self.table.width
 
     def empty(self, name: str) -> Column:
-        i = self.table.column_names.index(name)
-        return self.values[i] == ""
+        return self._value(name) == ""
 
     @property
-    def mandatory_ok(self) -> Column:
-        ok = F.lit(True)
-        for name in self.table.mandatory:
-            ok = ok & ~self.empty(name)
-        return ok
+    def in_range(self) -> Column:
+        """Whether all numbers of a line of well-formed values fit their types."""
+        ok = ~self.text.rlike(MAY_OVERFLOW)
+        fits = {
+            INTEGER: lambda v: (v == "") | v.try_cast("bigint").isNotNull(),
+            FLOAT: lambda v: (v == "") | (F.abs(v.try_cast("double")) < float("inf")),
+        }
+        checks = [
+            F.forall(F.array(*[self._value(f.name) for f in self.table.fields if f.fmt == fmt]), fit)
+            for fmt, fit in fits.items()
+            if any(f.fmt == fmt for f in self.table.fields)
+        ]
+        return ok | (checks[0] if len(checks) == 1 else checks[0] & checks[1])
 
     @property
     def formats_ok(self) -> Column:
-        ok = F.lit(True)
-        for f, v in zip(self.table.fields, self.values):
-            if f.fmt != TEXT:
-                ok = ok & format_ok(f.fmt, v)
-        return ok
+        return self.text.rlike(line_pattern(self.table, mandatory=False)) & self.in_range
 
     @property
     def valid(self) -> Column:
-        return self.width_ok & self.mandatory_ok & self.formats_ok
+        return self.text.rlike(line_pattern(self.table)) & self.in_range
 
     @property
     def reason(self) -> Column:
-        """Why a line is rejected (NULL for a valid line), first failing check wins."""
+        """Why an invalid line is rejected, first failing check wins."""
+        width = F.concat(F.lit("width "), F.size(self.fields).cast("string"), F.lit(f" != {self.table.width}"))
         return (
-            F.when(~self.width_ok, F.concat(F.lit("width "), F.size(self.fields).cast("string"),
-                                            F.lit(f" != {self.table.width}")))
-            .when(~self.mandatory_ok, F.lit("missing mandatory field"))
-            .when(~self.formats_ok, F.lit("value does not fit its format"))
+            F.when(~self.width_ok, width)
+            .when(~self.text.rlike(line_pattern(self.table, formats=False)), F.lit("missing mandatory field"))
+            .otherwise(F.lit("value does not fit its format"))
         )
 
     def typed_columns(self) -> list[Column]:
-        return [
-            typed_value(f.fmt, v).cast(f.spark_type).alias(f.name)
-            for f, v in zip(self.table.fields, self.values)
-        ]
+        """The values of a valid line; those of other lines mean nothing."""
+        values = [(f, self._value(f.name)) for f in self.table.fields]
+        return [(empty_as_null(v) if f.fmt == TEXT else v.try_cast(f.spark_type)).alias(f.name) for f, v in values]

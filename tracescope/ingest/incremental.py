@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracescope.catalog import TRACE_TABLES
-from tracescope.ingest.trace import load_counts, rejected_rows, shard_glob, typed_rows
+from tracescope.ingest.trace import checked_lines, load_counts, rejected_rows, shard_glob, typed_rows
 from tracescope.sources.files import MAX_FILE_AGE
 from tracescope.sources.tables import exists, write_once
 
@@ -38,10 +38,10 @@ class IncrementalTraceLoader:
         spec = TRACE_TABLES[table]
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            lines = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
+            lines = checked_lines(batch.withColumn("_seq", F.monotonically_increasing_id()), spec).persist()
             try:
                 part = f"batch={batch_id:09d}"
-                write_once(typed_rows(lines.select("line"), spec), f"{self._path('tables', table)}/{part}")
+                write_once(typed_rows(lines, spec), f"{self._path('tables', table)}/{part}")
                 write_once(rejected_rows(lines, spec), f"{self._path('quarantine', table)}/{part}")
                 write_once(load_counts(lines, spec), f"{self._path('loads', table)}/{part}")
             finally:

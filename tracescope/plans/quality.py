@@ -53,7 +53,7 @@ def _per_table(expr_for) -> Column:
     out = None
     for name, table in TRACE_TABLES.items():
         cond = F.col("table_name") == name
-        e = expr_for(LineChecks(table, F.col("fields")))
+        e = expr_for(LineChecks(table, F.col("text"), F.col("fields")))
         out = F.when(cond, e) if out is None else out.when(cond, e)
     return out
 
@@ -80,7 +80,7 @@ def mandatory_field_gaps(lines: DataFrame) -> DataFrame:
     s = shard_lines(lines).filter(F.col("text") != "")
     aggs, labels = [], []
     for name, table in TRACE_TABLES.items():
-        checks = LineChecks(table, F.col("fields"))
+        checks = LineChecks(table, F.col("text"), F.col("fields"))
         right = (F.col("table_name") == name) & checks.width_ok
         for field in table.mandatory:
             aggs.append(count_where(right & checks.empty(field)).alias(f"{name}.{field}"))
