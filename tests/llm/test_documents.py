@@ -1,6 +1,7 @@
 """Corpus operators over small hand-made documents, against plain Python."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -67,6 +68,65 @@ def test_near_copies_match_all_pairs(docs, empty):
     assert simhash.near_copies(empty).count() == 0
 
 
+def classes(nodes, linked):
+    """The groups that links join, by trying all pairs."""
+    groups = {n: {n} for n in nodes}
+    for a, b in itertools.combinations(nodes, 2):
+        if groups[a] is not groups[b] and linked(a, b):
+            groups[a] |= groups[b]
+            for n in groups[b]:
+                groups[n] = groups[a]
+    return {frozenset(g) for g in groups.values()}
+
+
+def joined(nodes, links):
+    pairs = {frozenset(p) for p in links}
+    return classes(nodes, lambda a, b: frozenset((a, b)) in pairs)
+
+
+@pytest.mark.parametrize("distance", [1, 3, 4, 6])
+def test_fingerprint_links_join_what_all_pairs_join(spark, distance):
+    r = random.Random(distance)
+    prints = {0, -1}
+    for _ in range(12):
+        value = r.getrandbits(64)
+        for _ in range(25):
+            value ^= sum(1 << b for b in r.sample(range(64), r.randint(1, distance + 2)))
+            prints.add(value - (1 << 64) if value >> 63 else value)
+    table = spark.createDataFrame([(p, r.randint(1, 3)) for p in prints], "fingerprint long, n long")
+    links = [tuple(x) for x in simhash.links(table, distance).collect()]
+
+    def near(a, b):
+        return ((a ^ b) & (1 << 64) - 1).bit_count() <= distance
+
+    assert all(near(a, b) for a, b in links) and joined(prints, links) == classes(prints, near)
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, c in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+    return row[-1]
+
+
+def test_line_links_join_what_all_pairs_join(spark):
+    r = random.Random(8)
+    lines = set()
+    for _ in range(8):
+        line = "".join(r.choice("ab c") for _ in range(r.randint(20, 30)))
+        for _ in range(12):
+            for _ in range(r.randint(1, 3)):
+                at = r.randint(0, len(line))
+                line = line[:at] + r.choice(["", "a", "é"]) + line[at + r.randint(0, 1) :]
+            lines.add(line)
+    numbers = dict(enumerate(sorted(lines)))
+    table = spark.createDataFrame(list(numbers.items()), "line long, chars string")
+    links = [(numbers[a], numbers[b]) for a, b in line_dedup.near_lines(table).collect()]
+    assert joined(lines, links) == classes(lines, lambda a, b: edits(a, b) <= line_dedup.MAX_EDITS)
+
+
 def test_packed_ids_are_those_of_the_tokenizer(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [tokens.END_OF_TEXT] for r in docs.collect()}
@@ -97,6 +157,14 @@ def test_license_phrases(spark, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_scattered_word_pairs_are_no_license(spark):
+    words = licenses.NOTICES["mit"].split()
+    scattered = " ".join(f"{a} {b} x{i}" for i, (a, b) in enumerate(zip(words, words[1:])))
+    commented = " ".join(w + " rem" * (i % 9 == 8) for i, w in enumerate(words))
+    spans = {r.document: r.spans for r in licenses.scan(documents(spark, [scattered, f"one two {commented}"])).selectExpr("doc_id AS document", "spans").collect()}
+    assert spans[0] == [] and [(s.label, s.first_word) for s in spans[1]] == [("mit", 2)]
+
+
 def test_best_labels_are_those_of_all_labellings():
     r = random.Random(1)
     lines = [b"Some plain words stand here.", b"A | B | C", b"!! ## !!", b"42"]
@@ -173,7 +241,7 @@ def test_main_text_of_pages(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").select("page_id", "html")
     model = html_text.trained_labeller(pages)
     # A page made up for this test.
-    page = """<body><nav><a href=/>Home</a></nav><article><h1>Title &amp; more</h1><p>First   text.<p>Second <b>text</b>.</article>
+    page = """<html><head><title>Site</title><body><nav><a href=/>Home</a></nav><article><h1>Title &amp; more</h1><p>First   text.<p>Second <b>text</b>.</article>
     <div class="comments"><p>A reader writes.</p></div><footer>Imprint</footer>"""
     made = spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string")
     assert [r.text for r in html_text.main_text(made, model).orderBy("page.page_id").collect()] == ["Title & more\nFirst text.\nSecond text.", "", ""]

@@ -68,6 +68,8 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
             return
+        if tag == "body" or tag in BLOCK_TAGS and self.open and self.open[-1][0] == "head":
+            self.leave("head")  # its end tag may be left out
         if tag in BLOCK_TAGS:
             self.flush()
             # A paragraph ends where the next block begins, a list item or cell where its next sibling does.

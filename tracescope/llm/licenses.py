@@ -4,8 +4,8 @@ Every run of two words of every text is hashed and joined with the runs of the
 license templates.  A hit at word p of the text and word q of the template votes
 for the diagonal p - q: words that stand in the template's order vote for the
 same one.  Votes are summed per diagonal; neighbouring diagonals, which an
-inserted or missing word separates, are merged; and a span counts when enough
-different template positions matched within a stretch of the template's length.
+inserted or missing word separates, are merged; and a span counts when enough different
+template positions matched on diagonals so close that their words stand together.
 A phrase must match in full on one diagonal, so each of its places is counted.
 """
 
@@ -45,6 +45,7 @@ NOTICES = {
 
 COVERAGE = 0.85  # share of a notice's word pairs that a span must hold
 NEIGHBOURS = 3  # diagonals that merge lie at most so far apart
+DRIFT = 10  # words that may be inserted in a notice or missing from it, in all
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _PAIR = np.uint64(0x9E3779B97F4A7C15)  # any odd number: makes a pair's hash depend on the order
 _CACHED_WORDS = 700_000
@@ -133,17 +134,16 @@ def scan(
     # Phrases keep their diagonals apart; those of a notice merge where they lie close.
     ordered = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > NEIGHBOURS, F.lit(True))
+    # Votes that a chain of merged diagonals gathers from all over a text don't add up, only those within the drift.
+    together = ordered.rangeBetween(0, DRIFT)
+    near = F.size(F.array_distinct(F.flatten(F.collect_list("matched").over(together)))) / F.col("pairs")
     spans = (
         diagonals.filter("template IS NULL OR NOT phrase OR size(matched) = pairs")
         .withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(ordered))
+        .withColumn("best", F.struct(near.alias("coverage"), "diagonal"))
         .groupBy("row", "template", "span")
-        .agg(
-            F.max("text").alias("text"),
-            F.min("diagonal").alias("first_word"),
-            (F.size(F.array_distinct(F.flatten(F.collect_list("matched")))) / F.first("pairs")).alias("coverage"),
-            F.first("label").alias("label"),
-            F.first("phrase").alias("phrase"),
-        )
+        .agg(F.max("text").alias("text"), F.max("best").alias("best"), F.first("label").alias("label"), F.first("phrase").alias("phrase"))
+        .select("row", "text", "label", "phrase", "best.coverage", F.col("best.diagonal").alias("first_word"))
     )
     found = F.when(F.col("coverage") >= COVERAGE, F.struct("label", "phrase", F.greatest("first_word", F.lit(0)).alias("first_word"), "coverage"))
     per_text = spans.groupBy("row").agg(F.max("text").alias("text"), F.sort_array(F.collect_list(found)).alias("spans"))
