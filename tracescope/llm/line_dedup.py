@@ -205,7 +205,7 @@ def without_repeated_lines(
     must give its rows in the same order, as a table in files does.
     """
     row = F.monotonically_increasing_id().alias("row")
-    numbered = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"), row)
+    numbered = docs.select(F.struct("*").alias("document"), row)
     split = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row).select(
         "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "chars")
     )
@@ -216,26 +216,30 @@ def without_repeated_lines(
     classes = staged(connected_components(links).withColumnRenamed("node", "line"), "line-classes")
 
     # A line without near-equal ones is its own class, told apart by a second hash.
-    distinct = lines.filter("line IS NOT NULL").groupBy("line", "check").agg(F.min(F.struct("doc_id", "row", "place")).alias("first"))
-    labelled = distinct.join(classes, "line", "left").withColumn("other", F.when(F.col("component").isNull(), F.col("check")))
-    by_class = Window.partitionBy(F.coalesce("component", "line"), "other")
-    firsts = staged(labelled.select("line", "check", F.min("first").over(by_class).alias("first")), "first-lines")
-    stays = F.col("first").isNull() | ((F.col("first.row") == F.col("row")) & (F.col("first.place") == F.col("place")))
-    kept = (
-        lines.join(firsts, ["line", "check"], "left")
+    distinct = lines.filter("line IS NOT NULL").groupBy("line", "check").agg(
+        F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    # Most lines stand once and have no near-equal ones: they need no more work.
+    repeated = distinct.join(classes, "line", "left").filter("n > 1 OR component IS NOT NULL")
+    by_class = Window.partitionBy(F.coalesce("component", "line"), F.when(F.col("component").isNull(), F.col("check")))
+    firsts = staged(repeated.withColumn("first", F.min("first").over(by_class)).select("line", "check", "first.row", "first.place"), "first-lines")
+    changed = staged(
+        lines.join(firsts.withColumnsRenamed({"row": "first_row", "place": "first_place"}), ["line", "check"])
+        .filter("row <> first_row OR place <> first_place")
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_list(F.when(stays, F.col("place")))).alias("places"))
+        .agg(F.collect_list("place").alias("dropped")),
+        "changed-documents",
     )
-    changed = staged(kept.filter("size(places) < n_lines"), "changed-documents")
 
+    text = F.col("document")[text_col]
     checked = possibly_among(numbered, "row", changed)
-    same = checked.filter("NOT among").select("document", "text", F.lit(0).alias("n_dropped"))
-    left = F.expr("array_join(transform(places, i -> element_at(lines, i + 1)), '\n')")
+    same = checked.filter("NOT among").select("document", text.alias("text"), F.lit(0).alias("n_dropped"))
+    left = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> element_at(lines, i + 1)), '\n')")
     cut = (
         checked.filter("among")
         .join(changed, "row", "left")
-        .withColumn("lines", F.split("text", "\n"))
-        .select("document", F.when(F.col("places").isNull(), F.col("text")).otherwise(left).alias("text"), F.expr("coalesce(n_lines - size(places), 0)").cast("int").alias("n_dropped"))
+        .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split(text, "\n")))
+        .select("document", F.when(F.col("dropped").isNull(), text).otherwise(left).alias("text"), F.expr("coalesce(size(dropped), 0)").alias("n_dropped"))
     )
     return same.union(cut)
 
