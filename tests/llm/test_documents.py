@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -215,6 +216,23 @@ def test_mix_reaches_its_targets(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+@pytest.mark.parametrize("epochs", [0.5, 0.9])
+def test_mix_reaches_its_target_beside_very_long_documents(spark, epochs):
+    texts = [(i, "word " * (30 + i % 40), "a") for i in range(600)] + [(i, "word " * 9000, "a") for i in range(600, 603)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    for seed in range(4):
+        rows = mixing.mix(table, epochs=epochs, seed=seed).select("size", "copies", "target").collect()
+        assert abs(sum(r.size * r.copies for r in rows) - rows[0].target) < 30
+
+
+def test_items_fill_what_is_needed():
+    r = np.random.default_rng(2)
+    sizes = np.append(r.integers(1, 2000, 5000), [1_000_000, 400_000, 0])
+    taken = [(share, mixing.fill(sizes, r.random(len(sizes)), share * sizes.sum())) for share in (0, 0.1, 0.5, 0.97, 1) for _ in range(8)]
+    assert all(abs(sizes[t].sum() - share * sizes.sum()) <= 5 for share, t in taken)
+    assert {t[5000] for share, t in taken if share == 0.5} == {True, False}
+
+
 def test_counts_follow_edits():
     encode, r = tokens.encoder(), random.Random(3)
     for text in ["", "  ", LONG[:5000], "a  b c\n d " * 300]:

@@ -5,23 +5,24 @@ weight, a source whose share exceeds its size times ``max_epochs`` is held
 there, and the excess is shared again by weight among the others until none is
 above.  A source is then taken as many whole times as fit into its target, and
 the rest is a sample: documents fall into buckets by a seeded hash of their id,
-whole buckets are taken in order up to the one that would overshoot, and a few
-single documents beyond them, picked by size, fill what is missing.  Only
-totals per source and bucket are gathered, and the choice for a document
-follows from its id and source, so texts aren't shuffled.
+and buckets are drawn from the largest to the smallest, so that the many
+ordinary ones make up for a few very long documents.  The smallest buckets are
+drawn document by document and fill what is missing.  Only sizes are gathered,
+and the choice for a document follows from its id and source, so texts aren't
+shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracescope.llm.staging import documents, staged
 
 BUCKETS = 4096
-PICKS_PER_SIZE = 8  # documents per source and power of two that may fill the rest of a target
+SPLIT_BUCKETS = 4  # of each source, drawn document by document
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -45,53 +46,77 @@ def cyclic_weights(sources: list, cycle: tuple[float, ...] = (3, 1, 2)) -> dict:
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered + [None] * (None in sources))}
 
 
-def _draw(spark: SparkSession, sizes: DataFrame, targets: dict, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Per source its whole repetitions and the first bucket not sampled; and the ids of the documents picked one by one."""
-    totals = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+def fill(sizes: np.ndarray, draws: np.ndarray, need: float, later: int = 0) -> np.ndarray:
+    """Which items to take so that their sizes add up to ``need``, as an array of booleans.
+
+    The largest are decided first, each by its draw from [0, 1) against the share still needed, and an item is only taken
+    or left where the smaller ones can make up for it.  ``later`` is the size of what can be taken afterwards.
+    """
+    taken = np.zeros(len(sizes), bool)
+    left, rest = need, int(sizes.sum()) + later
+    share = need / rest if rest else 0
+    for i in np.lexsort((draws, -sizes)):
+        size = int(sizes[i])
+        fits, spare = size <= left, rest - size >= left
+        if not size:
+            taken[i] = draws[i] < share
+        elif fits and spare:
+            taken[i] = draws[i] * rest < left
+        elif fits or spare:
+            taken[i] = fits
+        else:
+            taken[i] = size - left < left - (rest - size)
+        left -= size * int(taken[i])
+        rest -= size
+    return taken
+
+
+def _fill_by_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    """The buckets of one source to take whole, those to be filled by document, and the words these are to give."""
+    rows = rows.sort_values(["size", "bucket"], ascending=False)
+    sizes, buckets, need = rows["size"].to_numpy(), rows["bucket"].to_numpy(), rows["need"].iloc[0]
+    by_document = np.zeros(len(rows), bool)
+    by_document[np.flatnonzero(sizes)[-SPLIT_BUCKETS:]] = True
+    whole_ones = ~by_document
+    taken = fill(sizes[whole_ones], buckets[whole_ones] / BUCKETS, need, int(sizes[by_document].sum()))
+    sampled, split = np.zeros(BUCKETS, bool), np.zeros(BUCKETS, bool)
+    sampled[buckets[whole_ones][taken]] = True
+    split[buckets[by_document]] = True
+    source, left = rows["source"].iloc[0], need - sizes[whole_ones][taken].sum()
+    row = (None if pd.isna(source) else source, rows["whole"].iloc[0], sampled, split, left)
+    return pd.DataFrame([row], columns=["of", "whole", "sampled", "split", "left"], dtype=object)
+
+
+def _fill_by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    # The lower bits of a draw are its bucket.
+    draws = (rows["draw"].to_numpy() // BUCKETS % (1 << 40)) / (1 << 40)
+    picked = rows["draw"][fill(rows["size"].to_numpy(), draws, rows["left"].iloc[0])]
+    source = rows["source"].iloc[0]
+    return pd.DataFrame([(None if pd.isna(source) else source, draw) for draw in picked], columns=["picked_source", "picked_draw"], dtype=object)
+
+
+def _draw(spark: SparkSession, sizes: DataFrame, totals: dict, targets: dict) -> tuple[DataFrame, DataFrame]:
+    """Per source its whole repetitions and sampled buckets; and the draws of the documents picked one by one."""
     whole = {s: int(targets[s] // n) if n else 0 for s, n in totals.items()}
-    missing = {s: targets[s] - whole[s] * n for s, n in totals.items()}
-    needs = spark.createDataFrame([(s, float(m)) for s, m in missing.items()], "of string, need double")
-    filled = Window.partitionBy("source").orderBy("bucket")
-    bounds = (
+    needs = spark.createDataFrame([(s, whole[s], float(targets[s] - whole[s] * n)) for s, n in totals.items()], "name string, whole long, need double")
+    rules = staged(
         sizes.groupBy("source", "bucket")
         .agg(F.sum("size").alias("size"))
-        .withColumn("upto", F.sum("size").over(filled))
-        .join(F.broadcast(needs), F.col("source").eqNullSafe(F.col("of")))
-        .filter("upto <= need")
+        .join(F.broadcast(needs), F.col("source").eqNullSafe(F.col("name")))
         .groupBy("source")
-        .agg((F.max("bucket") + 1).alias("bound"), F.max("upto").alias("upto"))
+        .applyInPandas(_fill_by_bucket, "of string, whole long, sampled array<boolean>, split array<boolean>, left double"),
+        "sampled-buckets",
     )
-    sampled = {r["source"]: (r["bound"], r["upto"]) for r in bounds.collect()}
-    rules = spark.createDataFrame([(s, whole[s], sampled.get(s, (0, 0))[0]) for s in totals], "of string, whole long, bound long")
-
-    # One document per id: rows that share an id are taken together.
-    by_size = Window.partitionBy("source", "magnitude").orderBy("draw", "doc_id")
-    beyond = (
-        sizes.join(F.broadcast(rules), F.col("source").eqNullSafe(F.col("of")))
-        .filter("bucket >= bound AND size > 0 AND doc_id IS NOT NULL")
-        .groupBy("source", "doc_id", "draw")
+    # Rows that share an id share its draw and are taken together.
+    picked = (
+        sizes.join(F.broadcast(rules.select("of", "split", "left")), F.col("source").eqNullSafe(F.col("of")))
+        .filter(F.col("split")[F.col("bucket")])
+        .groupBy("source", "draw", "left")
         .agg(F.sum("size").alias("size"))
-        .withColumn("magnitude", F.floor(F.log2("size")))
-        .withColumn("place", F.row_number().over(by_size))
-        .filter(F.col("place") <= PICKS_PER_SIZE)
+        .groupBy("source")
+        .applyInPandas(_fill_by_document, "picked_source string, picked_draw long")
     )
-    choices = defaultdict(list)
-    for r in beyond.select("source", "doc_id", "size").collect():
-        choices[r["source"]].append((r["size"], r["doc_id"]))
-    picked = []
-    for source, offers in choices.items():
-        left = missing[source] - sampled.get(source, (0, 0))[1]
-        passed = []
-        for size, doc in sorted(offers, reverse=True):
-            if size <= left:
-                left -= size
-                picked.append((source, doc))
-            else:
-                passed.append((abs(size - left), doc))
-        # One more where going over the target is nearer to it than staying below.
-        if passed and min(passed)[0] < left:
-            picked.append((source, min(passed)[1]))
-    return rules, spark.createDataFrame(picked, "picked_source string, picked_id long")
+    return rules.drop("split", "left"), staged(picked, "picked-documents")
 
 
 def mix(
@@ -110,7 +135,7 @@ def mix(
     maps each source, NULL included, to its weight; by default 3, 1 and 2 in turn.  ``copies`` says how often the
     mix takes a document, at most ``max_epochs`` rounded up.  The same documents and seed give the same copies,
     however they are stored.  NULL and empty texts have size 0 and are taken as often as their source is whole
-    or their bucket sampled.  Rows that share an id and source are taken alike.  An empty table gives an empty result.
+    or they are sampled.  Rows that share an id and source are taken alike.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -124,19 +149,19 @@ def mix(
     totals = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     weights = cyclic_weights(list(totals)) if weights is None else weights
     targets = water_fill(epochs * sum(totals.values()), weights, {s: max_epochs * n for s, n in totals.items()})
-    rules, picked = _draw(spark, sizes, targets, seed)
+    rules, picked = _draw(spark, sizes, totals, targets)
     shares = spark.createDataFrame([(s, n, targets[s]) for s, n in totals.items()], "name string, source_size long, target double")
-    # Both have a few rows per source.
+    # One row per source, and the few documents picked one by one.
     return (
         rows.join(F.broadcast(rules.join(shares, F.col("of").eqNullSafe(F.col("name")))), F.col("source").eqNullSafe(F.col("of")))
-        .join(F.broadcast(picked), F.col("source").eqNullSafe(F.col("picked_source")) & (F.col("doc_id") == F.col("picked_id")), "left")
+        .join(F.broadcast(picked), F.col("source").eqNullSafe(F.col("picked_source")) & (F.col("draw") == F.col("picked_draw")), "left")
         .select(
             "document",
             "doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("whole") + ((F.col("bucket") < F.col("bound")) | F.col("picked_id").isNotNull()).cast("long")).alias("copies"),
+            (F.col("whole") + (F.col("sampled")[F.col("bucket")] | F.col("picked_draw").isNotNull()).cast("long")).alias("copies"),
         )
     )
 
