@@ -206,6 +206,14 @@ def test_repeated_lines(spark, tmp_path, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_exactly(spark, tmp_path):
+    texts = ["Read more\n{\n\n}\nPage 1", "Read more\n{\n\n}\nPage 2\nRead more", "Read mere\n}\nПодробнее", "Подробнее\nPage 1\n--"]
+    documents(spark, texts).write.parquet(str(tmp_path / "d"))
+    rows = line_dedup.without_repeated_lines(spark.read.parquet(str(tmp_path / "d"))).select("document.doc_id", "text", "n_dropped").collect()
+    found = {(r.doc_id, r.text, r.n_dropped) for r in rows if r.doc_id is not None}
+    assert found == {(0, texts[0], 0), (1, "{\n\n}\nPage 2", 2), (2, texts[2], 0), (3, "--", 2)}
+
+
 def test_mix_reaches_its_targets(docs, empty):
     assert mixing.water_fill(150, {"a": 3, "b": 1, "c": 2}, {"a": 40, "b": 80, "c": 80}) == {"a": 40, "b": pytest.approx(110 / 3), "c": pytest.approx(220 / 3)}
     rows = mixing.mix(docs).collect()

@@ -31,7 +31,8 @@ from tracescope.llm.staging import documents, staged
 from tracescope.operators.components import connected_components
 
 MAX_EDITS = 2
-MIN_CHARS = 20  # shorter lines, such as headings and brackets, are never repeats
+MIN_CHARS = 20  # in shorter lines, a few edits can make another meaning
+HAS_WORD = r"[\p{L}\p{N}]"
 _SEEN_LINES = 250_000
 _ROWS = 200_000  # of one Arrow batch
 
@@ -200,8 +201,9 @@ def without_repeated_lines(
 
     Lines end at line feeds.  Equal lines and lines linked by ``max_edits`` or fewer edits form a class, of which only
     the first line stays: that of the smallest id (NULL first), then row, then place.  Lines under ``min_chars``
-    characters always stay.  A text may become empty; a NULL text stays NULL.  Repeated rows are documents of their
-    own, so the later one loses its lines.  An empty table gives an empty result.  ``docs`` is read several times and
+    characters are only matched exactly, and those of them without a letter or digit, such as blank lines and brackets,
+    always stay.  A text may become empty; a NULL text stays NULL.  Repeated rows are documents of their own, so the
+    later one loses its lines.  An empty table gives an empty result.  ``docs`` is read several times and
     must give its rows in the same order, as a table in files does.
     """
     row = F.monotonically_increasing_id().alias("row")
@@ -210,8 +212,9 @@ def without_repeated_lines(
         "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("place", "chars")
     )
     long_enough = F.length("chars") >= max(min_chars, max_edits + 1)
-    hashed = F.when(long_enough, F.xxhash64("chars"))
-    lines = staged(split.select("doc_id", "row", "place", hashed.alias("line"), F.hash("chars").alias("check")), "lines")
+    hashed = F.xxhash64("chars")
+    matched = F.when(long_enough | F.col("chars").rlike(HAS_WORD), hashed)
+    lines = staged(split.select("doc_id", "row", "place", matched.alias("line"), F.hash("chars").alias("check")), "lines")
     links = near_lines(split.filter(long_enough).select(hashed.alias("line"), "chars"), max_edits)
     classes = staged(connected_components(links).withColumnRenamed("node", "line"), "line-classes")
 
