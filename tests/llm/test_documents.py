@@ -148,6 +148,16 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_added_tokens_have_their_own_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode, mark = tokens.encoder(), "<|endoftext|>"
+    # Texts made up for this test.
+    for text in [mark, f"one {mark} two", f" a{mark}{mark}\n b  c {mark}", f"{mark[:-1]} {mark} {'more words ' * 300}{mark}it's"]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert 50256 in ids and encode.encode(text).tolist() == ids
+        assert token_counts.CountTree.of(text, encode).total == len(ids)
+
+
 def test_license_phrases(spark, empty):
     texts = ["MIT License, mit-license", "the general  public license", "general license", None, licenses.NOTICES["bsd"].replace("binary", "compiled")]
     rows = {r.doc_id: r for r in licenses.license_labels(licenses.scan(documents(spark, texts))).collect()}
@@ -243,7 +253,7 @@ def test_items_fill_what_is_needed():
 
 def test_counts_follow_edits():
     encode, r = tokens.encoder(), random.Random(3)
-    for text in ["", "  ", LONG[:5000], "a  b c\n d " * 300]:
+    for text in ["", "  ", LONG[:5000], "a  b c\n d " * 300, "a <|endoftext|> b<|endoftext|>" * 90]:
         tree = token_counts.CountTree.of(text, encode)
         for _ in range(30):
             text = tree.edit(text, r.randint(0, len(text) + 2), r.choice([0, 1, 7, 900]), r.choice(["", " ", "x", "\n two  words ", "more " * 400]))
