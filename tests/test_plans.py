@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tracescope.plans import jobs, logbook, machines, tasks, usage
+from compare import assert_same_rows
+from tracescope.plans import jobs, logbook, machines, reports, tasks, usage
 
 
 def _plan(df) -> str:
@@ -70,3 +71,10 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, capsys, tmp_path):
     out = str(tmp_path / "sample")
     assert main(["category_sample", os.path.join(data_dir, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_daily_shares_need_no_window_over_all_users_of_a_day(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    df = reports.user_daily_cpu_share_query(spark, root)
+    assert "Window" not in _plan(df)
+    assert_same_rows(df, reports.USER_DAILY_CPU_SHARE_SQL, root)

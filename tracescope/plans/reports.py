@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracescope.catalog import AFTER_TRACE, BEFORE_TRACE, TRACE_START, US_PER_DAY
@@ -62,10 +62,10 @@ def user_daily_cpu_share(jobs: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy("user_name", "day")
         .agg(F.sum("cpu_seconds").alias("cpu_seconds"))
     )
-    # One row per user and day: the window per day is small.
-    total = F.sum("cpu_seconds").over(Window.partitionBy("day"))
-    return per_user.select(
-        "user_name", "day", "cpu_seconds", F.when(total != 0, F.col("cpu_seconds") / total).alias("share")
+    # Totals come from partial sums, so the users of a day never meet in one task.
+    totals = per_user.groupBy("day").agg(F.sum("cpu_seconds").alias("total"))
+    return per_user.join(F.broadcast(totals), "day").select(
+        "user_name", "day", "cpu_seconds", F.when(F.col("total") != 0, F.col("cpu_seconds") / F.col("total")).alias("share")
     )
 
 
