@@ -21,6 +21,9 @@ MODULES = [
     "tracescope.plans.reports",
     "tracescope.plans.graph",
     "tracescope.plans.approx",
+    "tracescope.plans.contention",
+    "tracescope.plans.backlog",
+    "tracescope.plans.voyages",
     "tracescope.streaming.trace_streams",
 ]
 

@@ -2,9 +2,9 @@
 
 A task constraint (attribute name, operator, value v) is tested against a
 machine's current value a of that attribute (absent when the machine lacks
-it).  Operator 0 holds when a equals v, or when v is NULL and a is absent;
-operator 1 fails only when a equals v; operators 2 and 3 hold when a and v
-are both integers and a < v, resp. a > v.
+it, present even when a is NULL).  Operator 0 holds when a equals v, or when v
+is NULL and the attribute is absent; operator 1 holds when operator 0 doesn't;
+operators 2 and 3 hold when a and v are both integers and a < v, resp. a > v.
 
 Counting, for every constrained task, the live machines that satisfy all
 of its constraints would naively pair every task with every machine.
@@ -60,7 +60,7 @@ def eligible_machines(constraints: DataFrame, machines: DataFrame, attributes: D
     kind = (
         F.when((op == 0) & v.isNull(), F.lit("neg_has"))
         .when(op == 0, F.lit("pos_eq"))
-        .when((op == 1) & v.isNull(), F.lit("always"))
+        .when((op == 1) & v.isNull(), F.lit("pos_has"))
         .when(op == 1, F.lit("neg_eq"))
         .when(op.isin(2, 3), F.lit("pos_cmp"))
         .otherwise(F.lit("never"))
@@ -76,7 +76,7 @@ def eligible_machines(constraints: DataFrame, machines: DataFrame, attributes: D
     eq = defs.filter(F.col("kind").isin("pos_eq", "neg_eq")).join(
         values, ["attribute_name", "attribute_value"]
     ).select(*matched)
-    has = defs.filter(F.col("kind") == "neg_has").join(
+    has = defs.filter(F.col("kind").isin("neg_has", "pos_has")).join(
         values.drop("attribute_value"), "attribute_name"
     ).select(*matched)
     a, v = (F.when(F.col(c).rlike(INTEGER_TEXT), F.col(c)) for c in ("a", "attribute_value"))
@@ -104,7 +104,7 @@ def eligible_machines(constraints: DataFrame, machines: DataFrame, attributes: D
     sigs = per_task.select("sig").distinct().withColumn("n_pos", F.size(admitting) + 1)
     members = sigs.select("sig", "n_pos", F.explode("sig").alias("m")).select(
         "sig", "n_pos", F.col("m.cid").alias("cid"), F.col("m.kind").alias("kind")
-    ).filter(F.col("kind") != "always")
+    )
     members = members.unionByName(
         sigs.select("sig", "n_pos", F.lit(UNIVERSE).alias("cid"), F.lit("pos_all").alias("kind"))
     )
@@ -160,8 +160,8 @@ pairs AS (
     bool_and(coalesce(CASE
       WHEN c.comparison_operator = 0 THEN (c.attribute_value IS NULL AND a.attribute_name IS NULL)
                                          OR (a.attribute_name IS NOT NULL AND a.attribute_value = c.attribute_value)
-      WHEN c.comparison_operator = 1 THEN (c.attribute_value IS NULL) OR a.attribute_name IS NULL
-                                         OR a.attribute_value IS NULL OR a.attribute_value <> c.attribute_value
+      WHEN c.comparison_operator = 1 AND c.attribute_value IS NULL THEN a.attribute_name IS NOT NULL
+      WHEN c.comparison_operator = 1 THEN a.attribute_name IS NULL OR a.attribute_value IS NULL OR a.attribute_value <> c.attribute_value
       WHEN c.comparison_operator IN (2, 3) THEN coalesce(
              regexp_full_match(a.attribute_value, '-?[0-9]+') AND regexp_full_match(c.attribute_value, '-?[0-9]+')
              AND CASE WHEN c.comparison_operator = 2

@@ -1,13 +1,7 @@
 """Jobs linked by shared machines: connected components of the job-machine graph.
 
-Min-label propagation on the bipartite graph, alternating sides: every
-machine takes the smallest label of its jobs, then every job the smallest
-label of its machines (and its own).  Labels start as job ids, so at the
-fixed point each job carries the smallest job id of its component.  Each
-round is two aggregates over the distinct edges; the labels are written
-to the checkpoint folder every round, so lineage stays one round deep and
-a lost executor costs at most one round.  The loop runs until no label
-changes (a graph's diameter bounds the rounds).
+A machine links all its jobs to the smallest of them, so there are no more
+links than (job, machine) pairs, however many jobs share a machine.
 """
 
 from __future__ import annotations
@@ -15,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracescope.operators.components import connected_components
+from tracescope.operators.staging import staged
 from tracescope.plans.usage import task_usage
-from tracescope.session import ensure_checkpoint_dir
 
 
 def job_machine_edges(usage: DataFrame) -> DataFrame:
@@ -24,30 +19,15 @@ def job_machine_edges(usage: DataFrame) -> DataFrame:
 
 
 def connected_job_components(edges: DataFrame) -> DataFrame:
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("job_id").distinct().withColumn("label", F.col("job_id")).checkpoint()
-    while True:
-        machine_labels = edges.join(labels, "job_id").groupBy("machine_id").agg(F.min("label").alias("m_label"))
-        proposed = edges.join(machine_labels, "machine_id").groupBy("job_id").agg(F.min("m_label").alias("p"))
-        updated = (
-            labels.join(proposed, "job_id", "left")
-            .select(
-                "job_id",
-                F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("p"), F.col("label")) < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_jobs"))
-    return labels.join(sizes, "label").select(
-        "job_id", F.col("label").alias("component"), "component_jobs"
+    """Every job with the smallest job of its component and the component's number of jobs."""
+    edges = staged(edges, "job-machines")
+    first = edges.groupBy("machine_id").agg(F.min("job_id").alias("first_job"))
+    linked = connected_components(edges.join(first, "machine_id"), "job_id", "first_job")
+    labels = edges.select("job_id").distinct().join(linked, F.col("job_id") == F.col("node"), "left").select(
+        "job_id", F.coalesce("component", "job_id").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_jobs"))
+    return labels.join(sizes, "component").select("job_id", "component", "component_jobs")
 
 
 def job_colocation_components_query(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,7 @@ def smallest_values(lines: DataFrame, k: int = 5) -> DataFrame:
 def split_lines(lines: DataFrame) -> DataFrame:
     f = split_fields("line")
     return lines.select(
-        "line", F.size(f).cast("int").alias("n_fields"), F.array_join(f, "|").alias("fields")
+        "line", F.size(f).cast("int").alias("n_fields"), f.alias("fields")
     )
 
 
@@ -143,7 +143,7 @@ ORDER BY nationality NULLS FIRST LIMIT 5
 """
 SPLIT_FIELDS_SQL = """
 SELECT line, CAST(len(string_split(line, ',')) AS INT) AS n_fields,
-  array_to_string(string_split(line, ','), '|') AS fields FROM logbook_lines
+  string_split(line, ',') AS fields FROM logbook_lines
 """
 FIELD_AT_SQL = "SELECT string_split(line, ',')[2] AS field_1, string_split(line, ',')[10] AS field_9 FROM logbook_lines"
 STRIP_QUOTES_SQL = "SELECT replace(line, '\"', '') AS line FROM logbook_lines"

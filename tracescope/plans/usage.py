@@ -245,20 +245,45 @@ def placement_requests(events: DataFrame) -> DataFrame:
 
 def machine_overcommit(events: DataFrame, machines: DataFrame) -> DataFrame:
     """Per machine and trace hour: CPU requested by the placements running on it,
-    weighted by the share of the hour they ran, against the machine's capacity."""
-    p = placement_requests(events).filter(F.col("end_time") > F.col("start_time"))
-    first = F.floor((F.col("start_time") - F.lit(TRACE_START)) / F.lit(US_PER_HOUR))
-    last = F.floor((F.col("end_time") - F.lit(1) - F.lit(TRACE_START)) / F.lit(US_PER_HOUR))
-    spread = p.withColumn("_lo", F.greatest(first, F.lit(0)).cast("int")).withColumn(
-        "_hi", F.least(last, F.lit(TRACE_HOURS - 1)).cast("int")
-    ).filter(F.col("_lo") <= F.col("_hi"))
-    # A placement covers at most the 696 trace hours.
-    hours = spread.withColumn("hour", F.explode(F.sequence("_lo", "_hi")))
-    h_start = F.lit(TRACE_START) + F.col("hour").cast("long") * F.lit(US_PER_HOUR)
-    overlap = F.least(F.col("end_time"), h_start + F.lit(US_PER_HOUR)) - F.greatest(F.col("start_time"), h_start)
-    requested = hours.groupBy("machine_id", "hour").agg(
-        F.sum(F.col("cpu_request") * overlap / F.lit(float(US_PER_HOUR))).alias("requested_cpu"),
-        F.count(F.lit(1)).alias("n_placements"),
+    weighted by the share of the hour they ran, against the machine's capacity.
+
+    A placement adds its request where it starts and takes it away where it ends,
+    so it is four rows at most, however long it runs.  Running sums per machine
+    give every hour's level; a machine has at most one row an hour.
+    """
+    p = placement_requests(events).withColumns(
+        {"_from": F.greatest("start_time", F.lit(TRACE_START)) - TRACE_START, "_to": F.least("end_time", F.lit(TRACE_END)) - TRACE_START}
+    )
+    hours = {"_lo": F.expr(f"int(_from div {US_PER_HOUR})"), "_hi": F.expr(f"int((_to - 1) div {US_PER_HOUR})")}
+    p = p.filter("_from < _to").withColumns(hours)
+    one, request = F.lit(1), F.coalesce("cpu_request", F.lit(0.0))
+    known = F.col("cpu_request").isNotNull().cast("int")
+
+    def change(hour: F.Column, n: F.Column, full: F.Column, share_us: F.Column) -> F.Column:
+        """``full`` counts from ``hour`` on, the share of an hour in this one only."""
+        return F.struct(
+            hour.alias("hour"), n.alias("n"), (n * known).alias("known"), (full * request).alias("full"),
+            (share_us / F.lit(float(US_PER_HOUR)) * request).alias("part"),
+        )
+
+    none = F.lit(0)
+    first_us = F.least(F.col("_to"), (F.col("_lo") + 1) * F.lit(US_PER_HOUR)) - F.col("_from")
+    last_us = F.when(F.col("_lo") < F.col("_hi"), F.col("_to") - F.col("_hi") * F.lit(US_PER_HOUR)).otherwise(none)
+    inner = (F.col("_lo") < F.col("_hi")).cast("int")
+    changes = F.array(
+        change(F.col("_lo"), one, none, first_us),
+        change(F.col("_lo") + 1, none, inner, none),
+        change(F.col("_hi"), none, -inner, last_us),
+        change(F.col("_hi") + 1, -one, none, none),
+    )
+    totals = ["n", "known", "full"]
+    by_hour = p.select("machine_id", F.inline(changes)).groupBy("machine_id", "hour").agg(*[F.sum(c).alias(c) for c in [*totals, "part"]])
+    w = Window.partitionBy("machine_id").orderBy("hour")
+    levels = by_hour.select("machine_id", "hour", "part", F.lead("hour").over(w).alias("_next"), *[F.sum(c).over(w).alias(c) for c in totals])
+    each = levels.filter("n > 0").withColumn("_hour", F.explode(F.expr("sequence(hour, _next - 1)")))
+    total = F.col("full") + F.when(F.col("_hour") == F.col("hour"), F.col("part")).otherwise(0.0)
+    requested = each.select(
+        "machine_id", F.col("_hour").alias("hour"), F.when(F.col("known") > 0, total).alias("requested_cpu"), F.col("n").alias("n_placements")
     )
     capacity = machine_hourly_capacity(machines)
     return with_capacity(requested, capacity).select(
