@@ -124,7 +124,7 @@ def test_line_links_join_what_all_pairs_join(spark):
             lines.add(line)
     numbers = dict(enumerate(sorted(lines)))
     table = spark.createDataFrame(list(numbers.items()), "line long, chars string")
-    links = [(numbers[a], numbers[b]) for a, b in line_dedup.near_lines(table).collect()]
+    links = [(numbers[a], numbers[b]) for a, b in line_dedup.near_lines(table)[0].collect()]
     assert joined(lines, links) == classes(lines, lambda a, b: edits(a, b) <= line_dedup.MAX_EDITS)
 
 
@@ -216,6 +216,21 @@ def test_repeated_lines(spark, tmp_path, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_only_lines_near_one_that_stays_go(spark, tmp_path):
+    start = "The total for this customer is "
+    # A chain of edits that leads away from its start, and lines that differ in their numbers alone.
+    words = ["aaaaaa", "bbaaaa", "bbbbaa", "bbbbbb", "bbbbbc"]
+    texts = [start + w for w in words] + [f"{start}{n} euros" for n in (10, 11, 12)] + [f"{start}10 Euros", f"{start}aaaaaa"]
+    documents(spark, texts).write.parquet(str(tmp_path / "d"))
+    rows = line_dedup.without_repeated_lines(spark.read.parquet(str(tmp_path / "d"))).select("document.doc_id", "text", "n_dropped").collect()
+    left = [r.doc_id for r in rows if r.doc_id is not None and r.text]
+    kept = []
+    for i, text in enumerate(texts):
+        if not any(line_dedup.same_numbers(text, texts[k]) and edits(text, texts[k]) <= 2 for k in kept):
+            kept.append(i)
+    assert sorted(left) == kept and len(kept) == 5
+
+
 def test_short_lines_repeat_only_exactly(spark, tmp_path):
     texts = ["Read more\n{\n\n}\nPage 1", "Read more\n{\n\n}\nPage 2\nRead more", "Read mere\n}\nПодробнее", "Подробнее\nPage 1\n--"]
     documents(spark, texts).write.parquet(str(tmp_path / "d"))

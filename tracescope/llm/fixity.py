@@ -24,6 +24,7 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     """Pages as WARC response records: archive (file name), offset and record (bytes).
 
     NULL addresses and pages are written as empty ones.  An archive holds about ARCHIVE_PAGES pages, ordered by id.
+    Repeated rows are records of their own, one after the other; an empty table gives no records.
     """
     files = -(-pages.count() // ARCHIVE_PAGES) or 1
     body = F.coalesce(F.col(html_col), F.lit(""))
@@ -70,7 +71,10 @@ def hash_tree(records: DataFrame) -> DataFrame:
 
 
 def damaged_records(tree: DataFrame, replica: DataFrame) -> DataFrame:
-    """Records that differ between two hash trees: archive, offset and state (changed, missing or extra in the replica)."""
+    """Records that differ between two hash trees: archive, offset and state (changed, missing or extra in the replica).
+
+    Trees without nodes are those of empty archives; all records of the other one differ.
+    """
 
     def compared(level: int, parents: DataFrame | None) -> DataFrame:
         sides = []
@@ -84,6 +88,7 @@ def damaged_records(tree: DataFrame, replica: DataFrame) -> DataFrame:
 
     parents = None
     for level in range(LEVELS, 0, -1):
-        parents = compared(level, parents).select("archive", F.col("place").alias("parent"))
+        # Written out, so that the next level reads the mismatches instead of finding them again.
+        parents = staged(compared(level, parents).select("archive", F.col("place").alias("parent")), "damaged-ranges")
     state = F.when(F.col("other").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("changed")
     return compared(0, parents).select("archive", F.col("place").alias("offset"), state.alias("state"))

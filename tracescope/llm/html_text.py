@@ -13,6 +13,7 @@ bounded sample of the pages themselves.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -36,7 +37,7 @@ UNREAD_TAGS = frozenset("head script style template noscript textarea svg iframe
 
 # Places of main text and of everything else, as pages name them.
 MAIN_PATHS = """article h1|article p|article h2|article ul li|article ol li|article blockquote p|article pre|article table tr td|article div p
-article section p|article header h1|main p|main h1|main article p|main div p|div.content p|div.content h1|div#content p|div.post p|div.entry-content p|div.article-body p
+article section p|article header h1|h1|h2|p|p|ul li|blockquote p|table tr td||div p|section p|div.wrapper p|div.wrapper h1|div.container p|div.container h1|div.page p|div#main p|div#main h1|main p|main h1|main article p|main div p|div.content p|div.content h1|div#content p|div.post p|div.entry-content p|div.article-body p
 section.story p|div.text p|article figure figcaption|main section h2|main ul li|article div.body p|article p""".replace("\n", "|").split("|")
 OTHER_PATHS = """nav ul li a|nav a|nav div a|header div|header p|header nav ul li a|header a|footer|footer p|footer div|footer ul li a|aside p|aside ul li a|aside div|aside h3
 div.ad|div.ads|div.advert p|div.advertisement|div.banner p|div.sponsored a|div.promo p|section.promo p|article div.ad|article aside p|article div.advert p|main div.ad
@@ -44,7 +45,8 @@ div.comments p|div.comments div.comment p|section.comments p|section#comments di
 form label|form p|form button|form div|article form p|div.newsletter form p|div.sidebar p|div#sidebar ul li a|div.sidebar h3|main div.sidebar p
 div.cookie-notice p|div.cookie p|div.notice p|div.notice|div.consent p|div#cookies p|div.menu a|div.menu ul li a|ul.menu li a|div.breadcrumb a|div.breadcrumbs a
 div.share a|div.social a|article div.share a|div.related ul li a|div.related a|section.related a|div.pagination a|div.header p|div.footer p|div#footer p|div#header a|div.copyright p
-div.login form label|div.search form button|div.tags a|button|select option""".replace("\n", "|").split("|")
+section.replies p|div.replies div.reply p|div.responses p|ul.responses li p|div.discussion p|section.feedback p|div.reviews p|div.user-comments p|ol.commentlist li p|div#disqus p
+div.reactions p|div.letters p|div.thread p|div.login form label|div.search form button|div.tags a|button|select option""".replace("\n", "|").split("|")
 
 
 class _Blocks(HTMLParser):
@@ -235,8 +237,11 @@ class BlockLabeller:
                     w[k] = w[k] - (rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
 
-def training_layouts(texts: list[str], count: int = 600, seed: int = 0) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Pages laid out at random from MAIN_PATHS and OTHER_PATHS: blocks around, and sometimes within, a run of main text."""
+def training_layouts(texts: list[str], count: int = 900, seed: int = 0) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Pages laid out at random from MAIN_PATHS and OTHER_PATHS: blocks around, and sometimes within, a run of main text.
+
+    Some parts get names of their own, so that the labeller also learns to go by their place on the page.
+    """
     r = np.random.default_rng(seed)
     texts = texts or ["Words of a page."]
 
@@ -244,6 +249,8 @@ def training_layouts(texts: list[str], count: int = 600, seed: int = 0) -> tuple
         rows = []
         for _ in range(runs):
             path = paths[r.integers(len(paths))]
+            if r.random() < (0.05 if main else 0.25):
+                path = re.sub(r"(?<=[.#])\w+", lambda _: f"x{r.integers(1 << 30)}", path)
             for _ in range(r.integers(1, 7)):
                 text = texts[r.integers(len(texts))]
                 if path.endswith(" a") or r.random() < 0.15:

@@ -1,5 +1,8 @@
 """Lines that repeat across documents, exactly or with a few edits.
 
+An edit may not change a number, since a bill or log line with another number says
+something else.  So lines only meet others with the same numbers.
+
 Near-equal lines are found by a segment-partition join.  A line is cut into
 ``max_edits`` + 1 segments; if another line lies within that many edits, it
 holds one of them unchanged, close to its place.  Every line therefore gets a
@@ -17,6 +20,7 @@ shuffled; texts are fetched for candidates alone.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +37,10 @@ from tracescope.operators.components import connected_components
 MAX_EDITS = 2
 MIN_CHARS = 20  # in shorter lines, a few edits can make another meaning
 HAS_WORD = r"[\p{L}\p{N}]"
+_NUMBER = re.compile(r"\d+")
 _SEEN_LINES = 250_000
 _ROWS = 200_000  # of one Arrow batch
+_ALL_BITS = (1 << 64) - 1
 
 
 def segments(length: int, parts: int) -> list[tuple[int, int]]:
@@ -97,6 +103,10 @@ def within(a: str, b: str, most: int) -> bool:
     return bool(reach[-1] >> (len(b) - len(a) + most) & 1)
 
 
+def same_numbers(a: str, b: str) -> bool:
+    return _NUMBER.findall(a) == _NUMBER.findall(b)
+
+
 def signature(text: str) -> tuple[int, int]:
     """Two sets of 64 bits: whether an odd number of the text's characters, and of its neighbouring pairs, has a hash value.
 
@@ -121,7 +131,8 @@ def _keys(max_edits: int):
                 seen.add(line)
                 text = chars.as_py()
                 data = text.encode("utf-32-le", "surrogatepass")
-                found = [xxhash.xxh64_intdigest(data[4 * start : 4 * end], seed) for seed, start, end in key_slices(len(text), max_edits)]
+                numbers = xxhash.xxh64_intdigest(" ".join(_NUMBER.findall(text)))
+                found = [xxhash.xxh64_intdigest(data[4 * start : 4 * end], numbers + seed & _ALL_BITS) for seed, start, end in key_slices(len(text), max_edits)]
                 keys += found
                 lines.append(line)
                 counts.append(len(found))
@@ -140,15 +151,20 @@ def _arrow(keys: list[int], lines: list[int], counts: list[int]) -> pa.RecordBat
     )
 
 
-def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Links (a, b) that connect all different lines within ``max_edits`` edits.
+def _close(max_edits: int):
+    @F.pandas_udf("boolean")
+    def close(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([same_numbers(x, y) and within(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
+
+    return close
+
+
+def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) that connect all different lines within ``max_edits`` edits, and the texts (line, chars) of all that they name.
 
     ``lines`` has each line's hash ``line`` and its text ``chars``; repeats are allowed.
     """
-
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, max_edits) for x, y in zip(a, b)], dtype=bool)
+    close = _close(max_edits)
 
     @F.pandas_udf("one long, two long")
     def signatures(texts: pd.Series) -> pd.DataFrame:
@@ -191,7 +207,25 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     # Two lines that are both far from the leader meet once.
     once = (F.col("a") < F.col("b")) | ~F.col("far") & (F.col("a") != F.col("b"))
     others = one.join(other, "key").filter(once & alike("one", 2) & alike("two", 4))
-    return to_leader.union(verified(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "other-links"))
+    links = to_leader.union(verified(others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "other-links"))
+    return links, texts.select("line", "chars")
+
+
+def _near_earlier_ones(members: DataFrame, max_edits: int) -> DataFrame:
+    """Lines to drop: each is near an earlier line of its class that stays.
+
+    ``members`` has line, component, first (its place) and chars.  A chain of near lines can lead far from its start, so
+    each round keeps the first line of every class, drops those near it and leaves the others to the next round.
+    """
+    dropped = members.select("line").limit(0)
+    while True:
+        leaders = members.groupBy("component").agg(F.min(F.struct("first", "line", "chars")).alias("leader"))
+        others = members.join(leaders, "component").filter(F.col("line") != F.col("leader.line"))
+        compared = staged(others.select("line", "component", "first", "chars", _close(max_edits)("chars", "leader.chars").alias("near")), "compared-lines")
+        if compared.isEmpty():
+            return dropped
+        dropped = dropped.union(compared.filter("near").select("line"))
+        members = compared.filter("NOT near").drop("near")
 
 
 def without_repeated_lines(
@@ -199,8 +233,8 @@ def without_repeated_lines(
 ) -> DataFrame:
     """One row per input row: document (the whole row), text without its repeated lines, and n_dropped.
 
-    Lines end at line feeds.  Equal lines and lines linked by ``max_edits`` or fewer edits form a class, of which only
-    the first line stays: that of the smallest id (NULL first), then row, then place.  Lines under ``min_chars``
+    Lines end at line feeds.  In the order of ids (NULL first), rows and places, a line goes if it equals an earlier one, of
+    the same text or another, or is within ``max_edits`` edits of an earlier one that stays.  Lines under ``min_chars``
     characters are only matched exactly, and those of them without a letter or digit, such as blank lines and brackets,
     always stay.  A text may become empty; a NULL text stays NULL.  Repeated rows are documents of their own, so the
     later one loses its lines.  An empty table gives an empty result.  ``docs`` is read several times and
@@ -215,20 +249,21 @@ def without_repeated_lines(
     hashed = F.xxhash64("chars")
     matched = F.when(long_enough | F.col("chars").rlike(HAS_WORD), hashed)
     lines = staged(split.select("doc_id", "row", "place", matched.alias("line"), F.hash("chars").alias("check")), "lines")
-    links = near_lines(split.filter(long_enough).select(hashed.alias("line"), "chars"), max_edits)
+    links, texts = near_lines(split.filter(long_enough).select(hashed.alias("line"), "chars"), max_edits)
     classes = staged(connected_components(links).withColumnRenamed("node", "line"), "line-classes")
 
-    # A line without near-equal ones is its own class, told apart by a second hash.
+    # Equal lines are told apart from others with the same hash by a second one.
     distinct = lines.filter("line IS NOT NULL").groupBy("line", "check").agg(
         F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n")
     )
     # Most lines stand once and have no near-equal ones: they need no more work.
-    repeated = distinct.join(classes, "line", "left").filter("n > 1 OR component IS NOT NULL")
-    by_class = Window.partitionBy(F.coalesce("component", "line"), F.when(F.col("component").isNull(), F.col("check")))
-    firsts = staged(repeated.withColumn("first", F.min("first").over(by_class)).select("line", "check", "first.row", "first.place"), "first-lines")
+    repeated = staged(distinct.join(classes, "line", "left").filter("n > 1 OR component IS NOT NULL").drop("n"), "repeated-lines")
+    dropped = _near_earlier_ones(repeated.filter("component IS NOT NULL").drop("check").join(texts, "line"), max_edits).withColumn("near", F.lit(True))
+    first = F.when(F.col("near").isNull(), F.col("first"))
+    firsts = repeated.join(dropped.distinct(), "line", "left").select("line", "check", first["row"].alias("first_row"), first["place"].alias("first_place"))
     changed = staged(
-        lines.join(firsts.withColumnsRenamed({"row": "first_row", "place": "first_place"}), ["line", "check"])
-        .filter("row <> first_row OR place <> first_place")
+        lines.join(firsts, ["line", "check"])
+        .filter("first_row IS NULL OR row <> first_row OR place <> first_place")
         .groupBy("row")
         .agg(F.collect_list("place").alias("dropped")),
         "changed-documents",

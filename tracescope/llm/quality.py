@@ -141,8 +141,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         .limit(TRAINING_DOCUMENTS)
     )
     lines = F.slice(F.split(F.col(text_col), "\n"), 1, TRAINING_LINES)
-    rows = docs.join(F.broadcast(chosen.withColumnRenamed("doc_id", "labelled")), F.col(id_col) == F.col("labelled"))
-    sample = rows.filter(F.length(text_col) > 0).select("labelled", lines.alias("lines"), "good").dropDuplicates(["labelled"]).orderBy("labelled").collect()
+    texts = docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("doc_id"), lines.alias("lines"))
+    # Of rows that share an id, the smallest text is used.
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good").agg(F.min("lines").alias("lines")).orderBy("doc_id").collect()
     return train([[line.encode("utf-8", "surrogatepass") for line in r["lines"]] for r in sample], [r["good"] > 0 for r in sample])
 
 
@@ -173,11 +174,11 @@ def measure(text: str | None, model: LineModel) -> tuple:
     )
 
 
-def judge(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, model: LineModel, text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """One row per input row: document (the whole row) and its verdict.
 
-    verdict has n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, content_share, base_failed (too short or
-    more than half of it repeated) and kept.  NULL texts count as empty, have no words and aren't kept.  Repeated rows
+    verdict has n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, content_share, base_failed (under
+    ``min_words`` words or more than half of them repeated) and kept.  NULL texts count as empty, have no words and aren't kept.  Repeated rows
     get the same verdict; an empty table gives an empty result.
     """
 
@@ -186,16 +187,16 @@ def judge(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFram
         for texts in batches:
             yield pd.DataFrame([measure(t, model) for t in texts], columns=range(6))
 
-    failed = f"(m.n_words < {MIN_WORDS} OR 100 * m.n_repeat_words > 50 * m.n_words)"
+    failed = f"(m.n_words < {min_words} OR 100 * m.n_repeat_words > 50 * m.n_words)"
     return docs.select(F.struct("*").alias("document"), measured(F.col(text_col)).alias("m")).select(
         "document",
         F.struct("m.*", F.expr(failed).alias("base_failed"), F.expr(f"NOT {failed} AND m.content_share >= {CONTENT_SHARE}").alias("kept")).alias("verdict"),
     )
 
 
-def good_documents(docs: DataFrame, model: LineModel, text_col: str = "text") -> DataFrame:
+def good_documents(docs: DataFrame, model: LineModel, text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps."""
-    return judge(docs, model, text_col).filter("verdict.kept").select("document.*")
+    return judge(docs, model, text_col, min_words).filter("verdict.kept").select("document.*")
 
 
 def quality_query(spark: SparkSession, root: str) -> DataFrame:

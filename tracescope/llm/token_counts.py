@@ -116,16 +116,16 @@ def count_tokens(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | N
     )
 
 
-def recount(edited: DataFrame, text_col: str = "text", tree_col: str = "tree", edits_col: str = "edits", tokenizer_dir: str | None = None) -> DataFrame:
+def recount(edited: DataFrame, text_col: str = "text", tree_col: str | None = "tree", edits_col: str = "edits", tokenizer_dir: str | None = None) -> DataFrame:
     """Apply edits and follow their effect on the count.
 
-    ``edited`` has a text, its tree from :func:`count_tokens` and its edits, an array of (at, removed, inserted) that are
+    ``edited`` has a text, its tree from :func:`count_tokens` (no ``tree_col`` where none was kept) and its edits, an array of (at, removed, inserted) that are
     applied in order, each to the text the one before left.  Returns a row per input row: document (the whole row),
-    text, n_tokens and tree after the edits, and encoded_chars, the characters that had to be encoded.  NULL edits are
-    none, a NULL text is empty and a NULL tree is built anew.
+    text, n_tokens and tree after the edits, n_tokens_before, and encoded_chars, the characters that had to be encoded for
+    the edits.  NULL edits are none, a NULL text is empty and a NULL tree is built anew.  An empty table gives an empty result.
     """
 
-    @F.pandas_udf(f"text string, tree struct<{TREE.replace(' array', ': array')}>, encoded_chars long")
+    @F.pandas_udf(f"text string, tree struct<{TREE.replace(' array', ': array')}>, n_tokens_before long, encoded_chars long")
     def applied(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer_dir)
         for columns in batches:
@@ -133,13 +133,15 @@ def recount(edited: DataFrame, text_col: str = "text", tree_col: str = "tree", e
             for text, chars, tokens, edits in zip(*columns):
                 text = text or ""
                 tree = CountTree.of(text, encode) if chars is None else CountTree(encode, list(map(int, chars)), list(map(int, tokens)))
+                before, tree.encoded = tree.total, 0
                 for e in edits if edits is not None else ():
                     text = tree.edit(text, e["at"] or 0, e["removed"] or 0, e["inserted"] or "")
-                rows.append((text, {"chars": tree.chars, "tokens": tree.tokens}, tree.encoded))
-            yield pd.DataFrame(rows, columns=["text", "tree", "encoded_chars"])
+                rows.append((text, {"chars": tree.chars, "tokens": tree.tokens}, before, tree.encoded))
+            yield pd.DataFrame(rows, columns=["text", "tree", "n_tokens_before", "encoded_chars"])
 
-    tree = F.col(tree_col)
-    done = applied(F.col(text_col), tree["chars"], tree["tokens"], F.col(edits_col).cast(EDITS))
+    none = F.lit(None).cast("array<long>")
+    tree = (none, none) if tree_col is None else (F.col(tree_col)["chars"], F.col(tree_col)["tokens"])
+    done = applied(F.col(text_col), *tree, F.col(edits_col).cast(EDITS))
     return edited.select(F.struct("*").alias("document"), done.alias("done")).select(
-        "document", "done.text", F.expr("done.tree.tokens[1]").alias("n_tokens"), "done.tree", "done.encoded_chars"
+        "document", "done.text", F.expr("done.tree.tokens[1]").alias("n_tokens"), "done.tree", "done.n_tokens_before", "done.encoded_chars"
     )
