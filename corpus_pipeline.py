@@ -17,7 +17,8 @@ from tracescope.llm.staging import documents, staged
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = quality.train_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.good_documents(docs, model)
+    # A short text can be a good one, so only its lines count.
+    return quality.good_documents(docs, model, min_words=1)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
