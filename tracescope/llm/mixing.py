@@ -7,7 +7,7 @@ above.  A source is then taken as many whole times as fit into its target, and
 the rest is a sample: documents fall into buckets by a seeded hash of their id,
 and buckets are drawn from the largest to the smallest, so that the many
 ordinary ones make up for a few very long documents.  The smallest buckets are
-drawn document by document and fill what is missing.  Only sizes are gathered,
+dealt into finer ones, and the last few documents fill what is missing.  Only sizes are gathered,
 and the choice for a document follows from its id and source, so texts aren't
 shuffled.
 """
@@ -88,35 +88,49 @@ def _fill_by_bucket(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _fill_by_document(rows: pd.DataFrame) -> pd.DataFrame:
-    # The lower bits of a draw are its bucket.
-    draws = (rows["draw"].to_numpy() // BUCKETS % (1 << 40)) / (1 << 40)
+    # The lower bits of a draw are its bucket and its part of that.
+    draws = (rows["draw"].to_numpy() // BUCKETS**2 % (1 << 40)) / (1 << 40)
     picked = rows["draw"][fill(rows["size"].to_numpy(), draws, rows["left"].iloc[0])]
     source = rows["source"].iloc[0]
     return pd.DataFrame([(None if pd.isna(source) else source, draw) for draw in picked], columns=["picked_source", "picked_draw"], dtype=object)
 
 
-def _draw(spark: SparkSession, sizes: DataFrame, totals: dict, targets: dict) -> tuple[DataFrame, DataFrame]:
-    """Per source its whole repetitions and sampled buckets; and the draws of the documents picked one by one."""
-    whole = {s: int(targets[s] // n) if n else 0 for s, n in totals.items()}
-    needs = spark.createDataFrame([(s, whole[s], float(targets[s] - whole[s] * n)) for s, n in totals.items()], "name string, whole long, need double")
-    rules = staged(
-        sizes.groupBy("source", "bucket")
+def _fill(sizes: DataFrame, bucket: str, needs: DataFrame) -> DataFrame:
+    """For each source of ``needs`` (name, whole, need), which of its buckets to take, which to split, and what those are to give."""
+    return (
+        sizes.groupBy("source", F.col(bucket).alias("bucket"))
         .agg(F.sum("size").alias("size"))
         .join(F.broadcast(needs), F.col("source").eqNullSafe(F.col("name")))
         .groupBy("source")
-        .applyInPandas(_fill_by_bucket, "of string, whole long, sampled array<boolean>, split array<boolean>, left double"),
-        "sampled-buckets",
+        .applyInPandas(_fill_by_bucket, "of string, whole long, sampled array<boolean>, split array<boolean>, left double")
     )
+
+
+def _draw(spark: SparkSession, sizes: DataFrame, totals: dict, targets: dict) -> tuple[DataFrame, DataFrame]:
+    """Per source its whole repetitions and sampled buckets; and the draws of the documents picked one by one."""
+    whole = {s: int(targets[s] // n) if n else 0 for s, n in totals.items()}
+    needs = spark.createDataFrame([(s, whole[s], float(targets[s] - whole[s] * n)) for s, n in totals.items()], "name string, whole long, need double")
+    first = staged(_fill(sizes, "bucket", needs), "sampled-buckets")
+
+    def within(rows: DataFrame, rules: DataFrame, bucket: str) -> DataFrame:
+        """The documents in buckets that ``rules`` split."""
+        split = rules.select("of", "split", "left")
+        return rows.join(F.broadcast(split), F.col("source").eqNullSafe(F.col("of"))).filter(F.col("split")[F.col(bucket)]).drop("of", "split")
+
+    # What is split is dealt into buckets once more, so only about one document in a million is decided by itself.
+    undecided = within(sizes, first, "bucket")
+    second = staged(_fill(undecided.drop("left"), "part", first.select(F.col("of").alias("name"), "whole", F.col("left").alias("need"))), "sampled-parts")
     # Rows that share an id share its draw and are taken together.
     picked = (
-        sizes.join(F.broadcast(rules.select("of", "split", "left")), F.col("source").eqNullSafe(F.col("of")))
-        .filter(F.col("split")[F.col("bucket")])
+        within(undecided.drop("left"), second, "part")
         .groupBy("source", "draw", "left")
         .agg(F.sum("size").alias("size"))
         .groupBy("source")
         .applyInPandas(_fill_by_document, "picked_source string, picked_draw long")
     )
-    return rules.drop("split", "left"), staged(picked, "picked-documents")
+    parts = second.select(F.col("of").alias("same"), F.col("sampled").alias("sampled_parts"))
+    rules = first.join(F.broadcast(parts), F.col("of").eqNullSafe(F.col("same")), "left").drop("same", "left")
+    return rules, staged(picked, "picked-documents")
 
 
 def mix(
@@ -136,6 +150,7 @@ def mix(
     mix takes a document, at most ``max_epochs`` rounded up.  The same documents and seed give the same copies,
     however they are stored.  NULL and empty texts have size 0 and are taken as often as their source is whole
     or they are sampled.  Rows that share an id and source are taken alike.  An empty table gives an empty result.
+    Weights and targets are worked out for all sources at once, so there may be thousands of sources, not millions.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -144,24 +159,25 @@ def mix(
         F.col(source_col).alias("source"),
         F.expr(f"coalesce(regexp_count(`{text_col}`, r'{WORD}'), 0)").cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"),
-    ).withColumn("bucket", F.pmod("draw", F.lit(BUCKETS)))
+    ).withColumns({"bucket": F.pmod("draw", F.lit(BUCKETS)), "part": F.expr(f"pmod(draw, {BUCKETS**2}L) div {BUCKETS}")})
     sizes = staged(rows.drop("document"), "document-sizes")
     totals = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     weights = cyclic_weights(list(totals)) if weights is None else weights
     targets = water_fill(epochs * sum(totals.values()), weights, {s: max_epochs * n for s, n in totals.items()})
     rules, picked = _draw(spark, sizes, totals, targets)
     shares = spark.createDataFrame([(s, n, targets[s]) for s, n in totals.items()], "name string, source_size long, target double")
-    # One row per source, and the few documents picked one by one.
+    # Rules have one row per source.
+    in_part = F.coalesce(F.col("split")[F.col("bucket")] & F.col("sampled_parts")[F.col("part").cast("int")], F.lit(False))
     return (
         rows.join(F.broadcast(rules.join(shares, F.col("of").eqNullSafe(F.col("name")))), F.col("source").eqNullSafe(F.col("of")))
-        .join(F.broadcast(picked), F.col("source").eqNullSafe(F.col("picked_source")) & (F.col("draw") == F.col("picked_draw")), "left")
+        .join(picked, F.col("source").eqNullSafe(F.col("picked_source")) & (F.col("draw") == F.col("picked_draw")), "left")
         .select(
             "document",
             "doc_id",
             "size",
             "source_size",
             "target",
-            (F.col("whole") + (F.col("sampled")[F.col("bucket")] | F.col("picked_draw").isNotNull()).cast("long")).alias("copies"),
+            (F.col("whole") + (F.col("sampled")[F.col("bucket")] | in_part | F.col("picked_draw").isNotNull()).cast("long")).alias("copies"),
         )
     )
 
