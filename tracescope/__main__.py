@@ -28,6 +28,10 @@ MODULES = [
     "tracescope.plans.approx",
     "tracescope.plans.graph",
     "tracescope.plans.models",
+    "tracescope.plans.backlog",
+    "tracescope.plans.contention",
+    "tracescope.plans.forecast",
+    "tracescope.plans.voyages",
     "tracescope.ingest.logbook",
     "tracescope.streaming.trace_streams",
 ]
