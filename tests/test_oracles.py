@@ -22,7 +22,9 @@ MODULES = [
     "tracescope.plans.graph",
     "tracescope.plans.approx",
     "tracescope.plans.contention",
+    "tracescope.plans.coverage",
     "tracescope.plans.backlog",
+    "tracescope.plans.ship_names",
     "tracescope.plans.voyages",
     "tracescope.streaming.trace_streams",
 ]

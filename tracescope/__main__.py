@@ -30,9 +30,12 @@ MODULES = [
     "tracescope.plans.models",
     "tracescope.plans.backlog",
     "tracescope.plans.contention",
+    "tracescope.plans.coverage",
     "tracescope.plans.forecast",
+    "tracescope.plans.ship_names",
     "tracescope.plans.voyages",
     "tracescope.ingest.logbook",
+    "tracescope.sources.trace_export",
     "tracescope.streaming.trace_streams",
 ]
 

@@ -10,12 +10,14 @@ watermark bounds the state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracescope.catalog import JOB_EVENTS, MACHINE_ADD, MACHINE_EVENTS, MACHINE_UPDATE, TASK_EVENTS, TASK_USAGE
-from tracescope.operators.rows import latest
+from tracescope.catalog import (
+    JOB_EVENTS, LOST, MACHINE_ADD, MACHINE_EVENTS, MACHINE_UPDATE, SCHEDULE, SUBMIT, TASK_EVENTS, TASK_USAGE, TRACE_END,
+)
+from tracescope.operators.rows import in_trace, latest
 from tracescope.plans.machines import MACHINE_LATEST_STATE_SQL
 from tracescope.session import scratch_path
 from tracescope.sources.files import MAX_FILE_AGE
@@ -24,6 +26,7 @@ from tracescope.sources.tables import VersionedTable, exists, write_once
 MINUTE_US = 60_000_000
 WINDOW_US = 300_000_000
 DAY_US = 86_400_000_000
+STUCK_AFTER_US = 600_000_000
 
 
 def table_stream(spark: SparkSession, folder: str, schema, file_glob: str, files_per_batch: int | None = None) -> DataFrame:
@@ -192,6 +195,81 @@ def machine_state(
     )
 
 
+_MOMENT = "job_id bigint, task_index bigint, time bigint, place int, batch bigint"
+_WAIT = "job_id bigint, task_index bigint, submit_time bigint, resolved_time bigint, stuck boolean, clock bigint, batch bigint"
+_SUBMISSION = ["job_id", "task_index", "submit_time"]
+
+
+def _overlong(clock: F.Column, limit_us: int) -> F.Column:
+    return F.coalesce("resolved_time", clock) - F.col("submit_time") > limit_us
+
+
+def _newest_waits(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
+    """Every submission as the last batch that had news of it left it."""
+    waits = spark.read.schema(_WAIT).parquet(f"{root}/waits")
+    if before_batch is not None:
+        waits = waits.filter(F.col("batch") < before_batch)
+    return waits.groupBy(*_SUBMISSION).agg(latest("batch", "resolved_time", "stuck").alias("_w")).select(
+        *_SUBMISSION, "_w.resolved_time", "_w.stuck"
+    )
+
+
+def stuck_tasks(
+    spark: SparkSession,
+    folder: str,
+    out_path: str,
+    checkpoint: str,
+    file_glob: str = "*.parquet",
+    limit_us: int = STUCK_AFTER_US,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Submissions of tasks that waited longer than ``limit_us`` for a machine, judged at the end of the trace.
+
+    A wait is over when the task is placed at or after its submission, or ends later
+    than it.  Each batch adds its moments to a log, works out the waits of its own
+    tasks anew from that log, and writes them with a flag: an alert is raised,
+    corrected or withdrawn by the newest row of its submission.  It also raises those
+    that became overdue as the trace's clock, the latest time seen, moved on.
+    :func:`stuck_alerts` gives the alerts that stand at any time while the stream runs.
+    """
+    events = table_stream(spark, folder, TASK_EVENTS.schema, file_glob, files_per_batch)
+    root = out_path.rstrip("/")
+    kind = F.col("event_type")
+    # Of one moment, a placement ends the wait of a submission, but an end doesn't.
+    place = F.when(kind == SUBMIT, 1).when(kind == SCHEDULE, 0).otherwise(2)
+    moments = events.filter(in_trace("time") & kind.between(SUBMIT, LOST)).select("job_id", "task_index", "time", place.alias("place"))
+    back = Window.partitionBy("job_id", "task_index").orderBy(F.desc("time"), "place").rowsBetween(Window.unboundedPreceding, 0)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session, part = batch.sparkSession, f"batch={batch_id:09d}"
+        write_once(batch.distinct(), f"{root}/moments/{part}")
+        log = session.read.schema(_MOMENT).parquet(f"{root}/moments").filter(F.col("batch") <= batch_id)
+        new_tasks = log.filter(F.col("batch") == batch_id).select("job_id", "task_index").distinct()
+        clock_before, clock = (
+            log.agg(F.max(F.when(F.col("batch") < batch_id, F.col("time"))), F.max("time")).first()
+        )
+        known = log.join(new_tasks, ["job_id", "task_index"], "left_semi").drop("batch").distinct()
+        resolved = F.last(F.when(F.col("place") != 1, F.col("time")), ignorenulls=True).over(back)
+        waits = known.withColumn("resolved_time", resolved).filter("place = 1").select(
+            "job_id", "task_index", F.col("time").alias("submit_time"), "resolved_time"
+        )
+        if clock_before is not None:
+            overdue = F.col("submit_time").between(clock_before - limit_us, clock - limit_us - 1) & F.col("resolved_time").isNull()
+            others = _newest_waits(session, root, batch_id).filter(overdue).join(new_tasks, ["job_id", "task_index"], "left_anti")
+            waits = waits.union(others.drop("stuck"))
+        now = F.lit(clock).cast("bigint")
+        write_once(waits.withColumn("stuck", _overlong(now, limit_us)).withColumn("clock", now), f"{root}/waits/{part}")
+
+    _run(moments.writeStream.foreachBatch(write_batch), checkpoint)
+    # Nothing more is to come: who still waits has waited until the end of the trace.
+    return _newest_waits(spark, root).filter(_overlong(F.lit(TRACE_END), limit_us)).drop("stuck")
+
+
+def stuck_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The alerts of :func:`stuck_tasks` that stand after the batches written so far."""
+    return _newest_waits(spark, out_path.rstrip("/")).filter("stuck").drop("stuck")
+
+
 def _stream_entry(job, table: str, name: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
         base = scratch_path(spark, name)
@@ -206,6 +284,7 @@ stream_task_event_counts_query = _stream_entry(task_event_counts, "task_events",
 stream_usage_windows_query = _stream_entry(usage_windows, "task_usage", "stream_usage_windows")
 stream_job_state_query = _stream_entry(job_state, "job_events", "stream_job_state")
 stream_machine_state_query = _stream_entry(machine_state, "machine_events", "stream_machine_state")
+stream_stuck_tasks_query = _stream_entry(stuck_tasks, "task_events", "stream_stuck_tasks")
 
 STREAM_TASK_EVENT_COUNTS_SQL = """
 SELECT CAST(floor(time / 60000000) AS BIGINT) AS minute, event_type, count(*) AS n_events FROM task_events GROUP BY ALL
@@ -225,3 +304,13 @@ FROM job_events GROUP BY job_id
 """
 
 STREAM_MACHINE_STATE_SQL = MACHINE_LATEST_STATE_SQL
+
+STREAM_STUCK_TASKS_SQL = """
+WITH s AS (SELECT DISTINCT job_id, task_index, time FROM task_events WHERE event_type = 0 AND time BETWEEN 600000000 AND 2506200000000),
+w AS (
+  SELECT s.job_id, s.task_index, s.time AS submit_time, min(e.time) AS resolved_time
+  FROM s LEFT JOIN task_events e ON e.job_id = s.job_id AND e.task_index = s.task_index AND e.time <= 2506200000000
+    AND (e.event_type = 1 AND e.time >= s.time OR e.event_type BETWEEN 2 AND 6 AND e.time > s.time)
+  GROUP BY ALL)
+SELECT * FROM w WHERE coalesce(resolved_time, 2506200000000) - submit_time > 600000000
+"""
