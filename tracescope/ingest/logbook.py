@@ -21,6 +21,7 @@ from tracescope.functions.text import (
     DIGITS_TEXT, INTEGER_TEXT, csv_field_count, empty_as_null, is_float_text, remove_whitespace, trim_whitespace,
     year_value,
 )
+from tracescope.operators.staging import staged
 from tracescope.sources.files import number_lines, read_table, scan_lines_with_position
 
 LOGBOOK_FILES = "*.csv"
@@ -78,24 +79,31 @@ def observations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(~F.col("ok")).select("file_path", "line_no", "n_fields", "line")
+def checked_lines(raw: DataFrame) -> DataFrame:
+    """Every line of a positioned scan with its typed values and whether it is an observation.
+
+    Only malformed lines keep their text; blank and header lines are neither.
+    """
+    parsed = raw.withColumn("_r", F.from_csv("line", _RAW_SCHEMA, _CSV_OPTIONS))
+    data, misfit = (F.col("line") != "") & ~_is_header(F.col("_r")), F.col("_r")[_MISFIT].isNotNull()
+    return parsed.select(
+        "_uri", "_block", "_seq", (data & ~misfit).alias("_valid"), F.when(data & misfit, F.col("line")).alias("line"),
+        *[_typed(kind, F.coalesce(F.col(f"_r.{name}"), F.lit(""))).alias(name) for _, name, kind in LOGBOOK_COLUMNS],
+    )
 
 
 def ingest_logbook(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Load every logbook CSV file under ``folder`` into ``{out_root}/observations``
-    and its malformed lines into ``{out_root}/_quarantine``; returns the table."""
+    and its malformed lines into ``{out_root}/_quarantine``; returns the table.
+
+    Files are read and parsed once; both tables are made from the checked lines in the session's shared folder.
+    """
     out = f"{out_root.rstrip('/')}/observations"
-    lines = scan_lines_with_position(spark, folder, LOGBOOK_FILES)
-    unnumbered = lines.select(
-        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), "line"
-    )
-    observations(parse_logbook_lines(unnumbered)).write.mode("errorifexists").parquet(out)
-    # Only malformed lines are numbered (blank lines still count as lines).
-    fields = F.from_csv("line", _RAW_SCHEMA, _CSV_OPTIONS)
-    malformed = (F.col("line") != "") & fields[_MISFIT].isNotNull() & ~_is_header(fields)
-    rejects = parse_logbook_lines(number_lines(lines, keep=malformed))
-    quarantine(rejects).write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/_quarantine")
+    checked = staged(checked_lines(scan_lines_with_position(spark, folder, LOGBOOK_FILES)), "logbook-lines")
+    checked.filter("_valid").select(*TYPED_NAMES).write.mode("errorifexists").parquet(out)
+    malformed = number_lines(checked.select("_uri", "_block", "_seq", "line"), keep=F.col("line").isNotNull())
+    rejects = malformed.select("file_path", "line_no", csv_field_count("line").alias("n_fields"), "line")
+    rejects.write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/_quarantine")
     return spark.read.parquet(out)
 
 
