@@ -21,12 +21,13 @@ from tracescope.operators.rows import in_trace, latest
 from tracescope.plans.machines import MACHINE_LATEST_STATE_SQL
 from tracescope.session import scratch_path
 from tracescope.sources.files import MAX_FILE_AGE
-from tracescope.sources.tables import VersionedTable, exists, write_once
+from tracescope.sources.tables import VersionedTable, exists, is_committed, write_once
 
 MINUTE_US = 60_000_000
 WINDOW_US = 300_000_000
 DAY_US = 86_400_000_000
 STUCK_AFTER_US = 600_000_000
+SNAPSHOT_EVERY = 16  # batches
 
 
 def table_stream(spark: SparkSession, folder: str, schema, file_glob: str, files_per_batch: int | None = None) -> DataFrame:
@@ -112,38 +113,62 @@ def usage_windows_report(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+def _changes_path(root: str, batch_id: int) -> str:
+    return f"{root}/changes/{batch_id:09d}"
+
+
+def _state_after(spark: SparkSession, root: str, schema: str, start: int, stop: int) -> DataFrame:
+    """The state after ``stop`` batches: the snapshot taken after ``start`` of them, and the changes since."""
+    rows = VersionedTable(spark, f"{root}/snapshots").before_batch(start, schema)
+    if stop > start:
+        rows = rows.union(spark.read.schema(schema).parquet(*[_changes_path(root, i) for i in range(start, stop)]))
+    key, *values = rows.columns
+    return rows.groupBy(key).agg(*[F.max(c).alias(c) for c in values])
+
+
+def upsert_latest(changes: DataFrame, root: str, schema: str, batch_id: int, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Add a batch to a table of each key's latest values.
+
+    ``changes`` has the key first, then structs that start with a time, of which the largest
+    counts.  A batch writes its own keys alone, whatever the size of the table; every
+    ``snapshot_every`` batches the whole table is written, so reading it merges few files.
+    """
+    write_once(changes, _changes_path(root, batch_id))
+    done = batch_id + 1
+    if done % snapshot_every == 0:
+        state = _state_after(changes.sparkSession, root, schema, done - snapshot_every, done)
+        VersionedTable(changes.sparkSession, f"{root}/snapshots").write_version(state, done)
+
+
+def latest_values(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The table that :func:`upsert_latest` keeps, after all batches written so far."""
+    start = VersionedTable(spark, f"{root}/snapshots").current_version() or 0
+    stop = start
+    while is_committed(spark, _changes_path(root, stop)):
+        stop += 1
+    return _state_after(spark, root, schema, start, stop)
+
+
+_JOB_STATE = "job_id bigint, _last struct<time:bigint,event_type:bigint>"
+
+
 def job_state(
-    spark: SparkSession, folder: str, out_path: str, checkpoint: str, file_glob: str = "*.parquet"
+    spark: SparkSession, folder: str, out_path: str, checkpoint: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Latest event per job, kept by upserting each batch into a state table.
+    """Latest event per job; of events at one time, the larger type counts.
 
-    A batch is reduced to one row per job, full-outer-joined with the state
-    as of the previous batch, and the later (time, event_type) wins; the
-    result is the state version of this batch.
+    Each batch is reduced to one row per job and added to the stored state (see :func:`upsert_latest`).
     """
-    events = table_stream(spark, folder, JOB_EVENTS.schema, file_glob)
-    table = VersionedTable(spark, out_path)
-    schema = "job_id bigint, last_time bigint, last_event_type bigint"
+    events = table_stream(spark, folder, JOB_EVENTS.schema, file_glob, files_per_batch)
+    root = out_path.rstrip("/")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_in_batch = batch.groupBy("job_id").agg(latest("time", "event_type").alias("_b"))
-        prev = table.before_batch(batch_id, schema)
-        merged = prev.select("job_id", F.struct(F.col("last_time").alias("time"),
-                                                F.col("last_event_type").alias("event_type")).alias("_s")).join(
-            latest_in_batch, "job_id", "full_outer"
-        ).select(
-            "job_id",
-            F.greatest(F.col("_s"), F.col("_b")).alias("_w"),
-        )
-        table.write_version(
-            merged.select(
-                "job_id", F.col("_w.time").alias("last_time"), F.col("_w.event_type").alias("last_event_type")
-            ),
-            batch_id + 1,
-        )
+        upsert_latest(batch.groupBy("job_id").agg(latest("time", "event_type").alias("_last")), root, _JOB_STATE, batch_id)
 
     _run(events.writeStream.foreachBatch(upsert), checkpoint)
-    return table.read()
+    return latest_values(spark, root, _JOB_STATE).select(
+        "job_id", F.col("_last.time").alias("last_time"), F.col("_last.event_type").alias("last_event_type")
+    )
 
 
 _MACHINE_STATE = (
@@ -154,18 +179,18 @@ _MACHINE_STATE = (
 
 
 def machine_state(
-    spark: SparkSession, folder: str, out_path: str, checkpoint: str, file_glob: str = "*.parquet"
+    spark: SparkSession, folder: str, out_path: str, checkpoint: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Live machine table kept current from streamed machine events by upserts.
 
     The state keeps, per machine, the latest (time, event type) and the latest
     non-null platform, CPUs and memory of add/update rows, each with its time,
-    so a late row can still win.  Each batch is reduced per machine and merged
-    into the previous state version with ``greatest``; the reported table is
-    the state flattened, the same as the batch machine_latest_state report.
+    so a late row can still win.  Each batch is reduced per machine and added to
+    the stored state (see :func:`upsert_latest`); the reported table is the state
+    flattened, the same as the batch machine_latest_state report.
     """
-    events = table_stream(spark, folder, MACHINE_EVENTS.schema, file_glob)
-    table = VersionedTable(spark, out_path)
+    events = table_stream(spark, folder, MACHINE_EVENTS.schema, file_glob, files_per_batch)
+    root = out_path.rstrip("/")
     add_or_update = F.col("event_type").isin(MACHINE_ADD, MACHINE_UPDATE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -175,16 +200,10 @@ def machine_state(
             latest("time", "cpus", where=add_or_update & F.col("cpus").isNotNull()).alias("_c"),
             latest("time", "memory", where=add_or_update & F.col("memory").isNotNull()).alias("_m"),
         )
-        prev = table.before_batch(batch_id, _MACHINE_STATE)
-        merged = prev.alias("s").join(reduced.alias("b"), "machine_id", "full_outer").select(
-            "machine_id",
-            *[F.greatest(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c) for c in ("_last", "_p", "_c", "_m")],
-        )
-        table.write_version(merged, batch_id + 1)
+        upsert_latest(reduced, root, _MACHINE_STATE, batch_id)
 
     _run(events.writeStream.foreachBatch(upsert), checkpoint)
-    state = table.read()
-    return state.select(
+    return latest_values(spark, root, _MACHINE_STATE).select(
         "machine_id",
         F.col("_last.time").alias("last_time"),
         F.col("_last.event_type").alias("last_event_type"),
