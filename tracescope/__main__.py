@@ -29,6 +29,7 @@ MODULES = [
     "tracescope.plans.graph",
     "tracescope.plans.models",
     "tracescope.plans.backlog",
+    "tracescope.plans.consolidation",
     "tracescope.plans.contention",
     "tracescope.plans.coverage",
     "tracescope.plans.forecast",
