@@ -168,6 +168,14 @@ def test_license_phrases(spark, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_a_notice_with_parts_in_another_order_is_no_license(spark):
+    notice = "one two three four five six seven eight nine ten"
+    texts = [notice, "six seven eight nine ten one two three four five", f"zero {notice} zero", notice.replace("five", "five and"), notice.replace("four five", "five four")]
+    found = licenses.scan(documents(spark, texts), notices={"made-up": notice}).collect()
+    spans = {r.doc_id: [(s.first_word, round(9 * s.coverage)) for s in r.spans] for r in found}
+    assert spans == {0: [(0, 9)], 1: [], 2: [(1, 9)], 3: [(0, 8)], 4: [], None: []}
+
+
 def test_scattered_word_pairs_are_no_license(spark):
     words = licenses.NOTICES["mit"].split()
     scattered = " ".join(f"{a} {b} x{i}" for i, (a, b) in enumerate(zip(words, words[1:])))

@@ -6,6 +6,8 @@ for the diagonal p - q: words that stand in the template's order vote for the
 same one.  Votes are summed per diagonal; neighbouring diagonals, which an
 inserted or missing word separates, are merged; and a span counts when enough different
 template positions matched on diagonals so close that their words stand together.
+Such a span is then verified: only those votes count that follow each other both in
+the text and in the template, so a notice whose parts changed places is none.
 A phrase must match in full on one diagonal, so each of its places is counted.
 """
 
@@ -107,6 +109,15 @@ def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch()
 
 
+def _in_order(votes: str) -> Column:
+    """The most votes that rise both in the template and in the text; ``votes`` are (at, -place), sorted.
+
+    Each place replaces the first end of a rising run that it doesn't exceed, or makes the longest run longer.
+    """
+    ends = "concat(filter(ends, e -> e < -vote.back), array(-vote.back), slice(filter(ends, e -> e >= -vote.back), 2, size(ends) + 1))"
+    return F.expr(f"size(aggregate({votes}, cast(array() AS array<bigint>), (ends, vote) -> {ends}))")
+
+
 def scan(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -136,11 +147,14 @@ def scan(
     apart = F.col("phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(ordered) > NEIGHBOURS, F.lit(True))
     # Votes that a chain of merged diagonals gathers from all over a text don't add up, only those within the drift.
     together = ordered.rangeBetween(0, DRIFT)
-    near = F.size(F.array_distinct(F.flatten(F.collect_list("matched").over(together)))) / F.col("pairs")
+    near = F.expr("size(array_distinct(votes.at)) / pairs")
+    coverage = F.when(near >= COVERAGE, _in_order("votes") / F.col("pairs"))
     spans = (
         diagonals.filter("template IS NULL OR NOT phrase OR size(matched) = pairs")
         .withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(ordered))
-        .withColumn("best", F.struct(near.alias("coverage"), "diagonal"))
+        .withColumn("votes", F.expr("transform(matched, m -> struct(m AS at, -(diagonal + m) AS back))"))
+        .withColumn("votes", F.array_sort(F.flatten(F.collect_list("votes").over(together))))
+        .withColumn("best", F.struct(coverage.alias("coverage"), "diagonal"))
         .groupBy("row", "template", "span")
         .agg(F.max("text").alias("text"), F.max("best").alias("best"), F.first("label").alias("label"), F.first("phrase").alias("phrase"))
         .select("row", "text", "label", "phrase", "best.coverage", F.col("best.diagonal").alias("first_word"))
