@@ -89,6 +89,20 @@ def test_hard_negatives_are_those_of_all_pairs(spark, monkeypatch, count, size,
     assert {tuple(r) for r in found.collect()} == by_all_pairs(rows, lambda i: i % 4 == 0)
 
 
+@pytest.mark.parametrize("scale", [1e6, 3e6])
+def test_hard_negatives_of_long_vectors_have_exact_scores(spark, scale):
+    """Products beyond 2**53, where floats skip whole numbers, and scores whose hundredfold leaves 64 bits."""
+    rows = [(i, v and [x and x * scale for x in v], *rest) for i, v, *rest in made_rows(200, 8, 5)]
+    found = hard_negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 4 == 0)
+    assert {tuple(r) for r in found.collect()} == by_all_pairs(rows, lambda i: i % 4 == 0)
+
+
+def test_scores_beyond_64_bits_stay_in_order():
+    anchors, rows = np.array([[2**40, 1]]), np.array([[2**40, 0], [-(2**40), 0], [2**20, 3], [2**20, 5]])
+    found = hard_negatives.walk(anchors, rows, [lambda m, at, s: s == s], 4, np.full((1, 1), -np.inf))
+    assert found[:, 2:].tolist() == [[0, 2**63 - 1], [3, 2**60 + 5], [2, 2**60 + 3], [1, 1 - 2**63]]
+
+
 def test_no_hard_negatives(spark):
     table = spark.createDataFrame(made_rows(20, 4, 1), SCHEMA)
     assert hard_negatives.hard_negatives(table.filter("vec_id < 0"), F.lit(True)).count() == 0
