@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tracescope.catalog import TRACE_TABLES
 from tracescope.ingest.trace import checked_lines, load_counts, rejected_rows, shard_glob, typed_rows
@@ -50,27 +51,39 @@ class IncrementalTraceLoader:
         return write_batch
 
     def run_available(self, files_per_batch: int | None = None) -> None:
-        """Load every shard present now, however old, then stop; a limit splits a large delivery into batches."""
+        """Load every shard present now, however old, then stop; a limit splits a large delivery into batches.
+
+        The tables load side by side.  If one fails, the others stop too, and the next run goes on where they were.
+        """
+        started = []
+        try:
+            for table in self.tables:
+                started.append(self._start(table, files_per_batch))
+            for query in started:
+                query.awaitTermination()
+        finally:
+            for query in started:
+                query.stop()
+
+    def _start(self, table: str, files_per_batch: int | None) -> StreamingQuery:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        for table in self.tables:
-            stream = (
-                self.spark.readStream.schema(_TEXT)
-                .option("pathGlobFilter", shard_glob(table))
-                .options(lineSep="\n", maxFileAge=MAX_FILE_AGE, **limit)
-                .text(f"{self.watch_root}/{table}")
-                .select(
-                    F.col("_metadata.file_path").alias("_uri"),
-                    F.col("_metadata.file_block_start").alias("_block"),
-                    F.col("value").alias("line"),
-                )
-            )
-            query = (
-                stream.writeStream.foreachBatch(self._writer(table))
-                .option("checkpointLocation", self._path("_checkpoints", table))
-                .trigger(availableNow=True)
-                .start()
+        stream = (
+            self.spark.readStream.schema(_TEXT)
+            .option("pathGlobFilter", shard_glob(table))
+            .options(lineSep="\n", maxFileAge=MAX_FILE_AGE, **limit)
+            .text(f"{self.watch_root}/{table}")
+            .select(
+                F.col("_metadata.file_path").alias("_uri"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.col("value").alias("line"),
             )
-            query.awaitTermination()
+        )
+        return (
+            stream.writeStream.foreachBatch(self._writer(table))
+            .option("checkpointLocation", self._path("_checkpoints", table))
+            .trigger(availableNow=True)
+            .start()
+        )
 
     def table(self, table: str) -> DataFrame:
         spec = TRACE_TABLES[table]
