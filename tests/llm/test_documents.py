@@ -247,6 +247,27 @@ def test_short_lines_repeat_only_exactly(spark, tmp_path):
     assert found == {(0, texts[0], 0), (1, "{\n\n}\nPage 2", 2), (2, texts[2], 0), (3, "--", 2)}
 
 
+@pytest.mark.parametrize("most_blocks", [0, 1, line_dedup.MOST_BLOCKS])
+def test_documents_lose_lines_wherever_these_stand(spark, tmp_path, most_blocks):
+    """Short documents, some that lose their 64th and 65th line, and several blocks of them."""
+    own = [[f"{i} has line {k} alone" for k in range(i % 3 * 40)] for i in range(150)]
+    texts = ["\n".join([*lines[:63], "Read more", "Read more", *lines[63:], "Read more"]) for lines in own]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "d"))
+    rows = line_dedup.without_repeated_lines(spark.read.parquet(str(tmp_path / "d")), most_blocks=most_blocks).select("document.doc_id", "text", "n_dropped").collect()
+    for r in rows:
+        left = [*own[r.doc_id][:63], *["Read more"][r.doc_id :], *own[r.doc_id][63:]]
+        assert (r.text, r.n_dropped) == ("\n".join(left), 3 - (r.doc_id == 0))
+    assert len(rows) == len(texts)
+
+
+def test_texts_stay_in_place_unless_they_lose_late_lines(spark):
+    changed = spark.createDataFrame([(0, [0, 63]), (1, [64]), (70, [5]), ((1 << 33) + 2, [1])], "row long, dropped array<int>")
+    marks, moved = line_dedup._marked(changed, line_dedup.MOST_BLOCKS)
+    found = {64 * r.block + i: m for r in marks.collect() for i, m in enumerate(r.marks) if m}
+    assert found == {0: 1 - (1 << 63), 70: 1 << 5, (1 << 33) + 2: 1 << 1}
+    assert [r.row for r in moved.collect()] == [1]
+
+
 def test_mix_reaches_its_targets(docs, empty):
     assert mixing.water_fill(150, {"a": 3, "b": 1, "c": 2}, {"a": 40, "b": 80, "c": 80}) == {"a": 40, "b": pytest.approx(110 / 3), "c": pytest.approx(220 / 3)}
     rows = mixing.mix(docs).collect()

@@ -15,6 +15,11 @@ them; only those that are farther from it are compared with the rest, so a
 family of near-equal lines costs one comparison a line.  Of the rest, only lines
 whose character pairs are nearly the same are compared in full.  Only hashes are
 shuffled; texts are fetched for candidates alone.
+
+Which lines a document loses is sent to the documents as one bit a line, in a
+table small enough to be broadcast, so that their texts stay where they are.
+Only documents that do not fit it are shuffled: those that lose a line after the
+first 64, and in a very large corpus the share above the table's fixed size.
 """
 
 from __future__ import annotations
@@ -41,6 +46,9 @@ _NUMBER = re.compile(r"\d+")
 _SEEN_LINES = 250_000
 _ROWS = 200_000  # of one Arrow batch
 _ALL_BITS = (1 << 64) - 1
+_MARKED_LINES = 64  # of a document, one bit each
+_BLOCK_ROWS = 64  # neighbouring documents whose bits are sent together
+MOST_BLOCKS = 100_000  # of about 550 bytes
 
 
 def segments(length: int, parts: int) -> list[tuple[int, int]]:
@@ -228,8 +236,21 @@ def _near_earlier_ones(members: DataFrame, max_edits: int) -> DataFrame:
         members = compared.filter("NOT near").drop("near")
 
 
+def _marked(changed: DataFrame, most_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Places of lines to drop (row, dropped) as bits, (block, marks) with a number for each row of the block, and the rows left over."""
+    blocked = changed.withColumn("block", F.expr(f"row div {_BLOCK_ROWS}"))
+    few = F.array_max("dropped") < _MARKED_LINES
+    blocks = blocked.filter(few).select("block").distinct().count()
+    fits = few & (F.pmod(F.xxhash64("block"), F.lit(max(1, blocks))) < most_blocks)
+    mark = F.expr("aggregate(dropped, 0L, (mark, place) -> mark | shiftleft(1L, place))")
+    by_place = F.map_from_entries(F.collect_list(F.struct(F.expr(f"int(row % {_BLOCK_ROWS})"), mark)))
+    marks = blocked.filter(fits).groupBy("block").agg(by_place.alias("by_place"))
+    every = F.expr(f"transform(sequence(0, {_BLOCK_ROWS - 1}), i -> coalesce(by_place[i], 0L))")
+    return staged(marks.select("block", every.alias("marks")), "line-marks"), blocked.filter(~fits).drop("block")
+
+
 def without_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, most_blocks: int = MOST_BLOCKS
 ) -> DataFrame:
     """One row per input row: document (the whole row), text without its repeated lines, and n_dropped.
 
@@ -262,7 +283,9 @@ def without_repeated_lines(
     first = F.when(F.col("near").isNull(), F.col("first"))
     firsts = repeated.join(dropped.distinct(), "line", "left").select("line", "check", first["row"].alias("first_row"), first["place"].alias("first_place"))
     changed = staged(
-        lines.join(firsts, ["line", "check"])
+        possibly_among(lines, "line", repeated)
+        .filter("among")
+        .join(firsts, ["line", "check"])
         .filter("first_row IS NULL OR row <> first_row OR place <> first_place")
         .groupBy("row")
         .agg(F.collect_list("place").alias("dropped")),
@@ -270,16 +293,23 @@ def without_repeated_lines(
     )
 
     text = F.col("document")[text_col]
-    checked = possibly_among(numbered, "row", changed)
-    same = checked.filter("NOT among").select("document", text.alias("text"), F.lit(0).alias("n_dropped"))
-    left = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> element_at(lines, i + 1)), '\n')")
-    cut = (
-        checked.filter("among")
-        .join(changed, "row", "left")
-        .withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split(text, "\n")))
-        .select("document", F.when(F.col("dropped").isNull(), text).otherwise(left).alias("text"), F.expr("coalesce(size(dropped), 0)").alias("n_dropped"))
+    marks, unmarked = _marked(changed, most_blocks)
+    sent = numbered.withColumn("block", F.expr(f"row div {_BLOCK_ROWS}")).join(F.broadcast(marks), "block", "left")
+    mark = F.expr(f"coalesce(get(marks, int(row % {_BLOCK_ROWS})), 0L) AS mark")
+    checked = possibly_among(sent.select("document", "row", mark), "row", unmarked)
+    here = checked.filter("NOT among").select("document", "mark", F.lit(None).cast("array<int>").alias("dropped"))
+    moved = checked.filter("among").join(unmarked, "row", "left").select("document", "mark", "dropped")
+    by_mark = F.expr(f"array_join(filter(lines, (line, i) -> i >= {_MARKED_LINES} OR getbit(mark, i) = 0), '\n')")
+    by_place = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> element_at(lines, i + 1)), '\n')")
+    return (
+        here.union(moved)
+        .withColumn("lines", F.when((F.col("mark") != 0) | F.col("dropped").isNotNull(), F.split(text, "\n")))
+        .select(
+            "document",
+            F.when(F.col("mark") != 0, by_mark).when(F.col("dropped").isNotNull(), by_place).otherwise(text).alias("text"),
+            (F.bit_count("mark") + F.expr("coalesce(size(dropped), 0)")).alias("n_dropped"),
+        )
     )
-    return same.union(cut)
 
 
 def repeated_lines_query(spark: SparkSession, root: str) -> DataFrame:
